@@ -211,13 +211,15 @@ def timestamp_parses(records: DataFrame, batches: DataFrame, table: str = "hired
 
 
 def run_ingest(spark: SparkSession, records: DataFrame, batches: DataFrame,
-               registry: dict[str, T.StructType], store: TableStore, rejects_path: str,
-               work_path: str, max_rows: int | None = MAX_BATCH_ROWS) -> DataFrame:
-    """Validate all batches, then append admitted rows and log every violation.
+               registry: dict[str, T.StructType], store: TableStore, work_path: str,
+               max_rows: int | None = MAX_BATCH_ROWS, commit: str | None = None) -> DataFrame:
+    """Validate all batches, then append admitted rows, the reject log and the verdicts.
 
     The checked records are staged once in ``work_path`` (cutting lineage, and so that the
     verdicts, appends and reject log all read one validated copy). No row is written to a
-    table before every record has been checked. Returns the per-batch outcomes.
+    table before every record has been checked. Admitted rows go to their tables in ``store``,
+    violations to its ``ingest_rejects`` table and outcomes to ``ingest_verdicts``; with
+    ``commit`` set, a rerun replaces its own earlier output. Returns the per-batch outcomes.
     """
     checked_path, verdicts_path = f"{work_path}/checked", f"{work_path}/verdicts"
     checked_records(records, batches, registry).write.mode("overwrite").parquet(checked_path)
@@ -226,9 +228,11 @@ def run_ingest(spark: SparkSession, records: DataFrame, batches: DataFrame,
         .parquet(verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
     for table in registry:
-        store.append(admitted_rows(checked, verdicts, registry, table), table)
-    rejects(checked, verdicts).write.mode("append").parquet(rejects_path)
-    return batch_outcomes(verdicts)
+        store.append(admitted_rows(checked, verdicts, registry, table), table, commit)
+    store.append(rejects(checked, verdicts), "ingest_rejects", commit)
+    outcomes = batch_outcomes(verdicts)
+    store.append(outcomes, "ingest_verdicts", commit)
+    return outcomes
 
 
 # ---------------------------------------------------------------------------------------------
@@ -253,7 +257,8 @@ def run_ingest_batches(spark: SparkSession, tables_dir: str,
     records, batches, registry = _inputs(spark, tables_dir)
     work = new_work_path(spark, "ingest")
     store = TableStore(spark, store_root or f"{work}/store")
-    return run_ingest(spark, records, batches, registry, store, f"{work}/rejects", f"{work}/stage")
+    run_ingest(spark, records, batches, registry, store, f"{work}/stage")
+    return store.read("ingest_verdicts")
 
 
 def run_ingest_appended_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

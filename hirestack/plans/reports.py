@@ -104,7 +104,7 @@ def _key_counts(hires: DataFrame, keys: list[str], year: int | None) -> DataFram
     return rows.select(*cols).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def _with_names(counts: DataFrame, departments: DataFrame | None,
+def with_dimension_names(counts: DataFrame, departments: DataFrame | None,
                 jobs: DataFrame | None) -> DataFrame:
     """Attach dimension names to key counts (inner joins; duplicates multiply)."""
     out = counts
@@ -116,7 +116,7 @@ def _with_names(counts: DataFrame, departments: DataFrame | None,
     return out
 
 
-def _sum_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+def sum_counts(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum("count").cast(T.LongType()).alias("count"))
 
 
@@ -128,8 +128,8 @@ def hiring_quarterly_groups(hires: DataFrame, departments: DataFrame, jobs: Data
                             year: int = DEFAULT_YEAR) -> DataFrame:
     """Unordered (department, job, quarter, count) groups of ``year``."""
     keyed = _key_counts(hires, ["department_id", "job_id", "quarter"], year)
-    named = _with_names(keyed, departments, jobs)
-    return _sum_counts(named, ["department", "job", "quarter"])
+    named = with_dimension_names(keyed, departments, jobs)
+    return sum_counts(named, ["department", "job", "quarter"])
 
 
 def hiring_quarterly(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
@@ -147,8 +147,8 @@ def hiring_quarterly_all_years(hires: DataFrame, departments: DataFrame,
                                jobs: DataFrame) -> DataFrame:
     """Quarterly groups for every calendar year with a joined hire; year is part of the key."""
     keyed = _key_counts(hires, ["year", "department_id", "job_id", "quarter"], None)
-    named = _with_names(keyed, departments, jobs)
-    return (_sum_counts(named, ["year", "department", "job", "quarter"])
+    named = with_dimension_names(keyed, departments, jobs)
+    return (sum_counts(named, ["year", "department", "job", "quarter"])
             .select("year", "department", "job", "quarter", "count"))
 
 
@@ -201,8 +201,8 @@ def department_counts(hires: DataFrame, departments: DataFrame,
                       year: int = DEFAULT_YEAR) -> DataFrame:
     """(id, department, count) per department group with a hire in ``year``; jobs ignored."""
     keyed = _key_counts(hires, ["department_id"], year)
-    named = _with_names(keyed, departments, None)
-    return (_sum_counts(named.withColumnRenamed("__dept_id", "id"), ["id", "department"])
+    named = with_dimension_names(keyed, departments, None)
+    return (sum_counts(named.withColumnRenamed("__dept_id", "id"), ["id", "department"])
             .select(F.col("id").cast(T.IntegerType()).alias("id"), "department", "count"))
 
 
@@ -247,8 +247,8 @@ def department_share_of_total(hires: DataFrame, departments: DataFrame,
 def departments_above_average_all_years(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """Above-mean departments for every year with a joined hire, each year with its own mean."""
     keyed = _key_counts(hires, ["year", "department_id"], None)
-    named = _with_names(keyed, departments, None).withColumnRenamed("__dept_id", "id")
-    counts = _sum_counts(named, ["year", "id", "department"])
+    named = with_dimension_names(keyed, departments, None).withColumnRenamed("__dept_id", "id")
+    counts = sum_counts(named, ["year", "id", "department"])
     return above_mean(counts, "count", ["year"]).select(
         "year", F.col("id").cast(T.IntegerType()).alias("id"), "department", "count")
 
@@ -256,8 +256,8 @@ def departments_above_average_all_years(hires: DataFrame, departments: DataFrame
 def hires_by_department_year(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """Hires per department id, name and calendar year (non-null datetimes only)."""
     keyed = _key_counts(hires, ["department_id", "year"], None)
-    named = _with_names(keyed, departments, None)
-    return (_sum_counts(named.withColumnRenamed("__dept_id", "dept"),
+    named = with_dimension_names(keyed, departments, None)
+    return (sum_counts(named.withColumnRenamed("__dept_id", "dept"),
                         ["dept", "department", "year"])
             .select(F.col("dept").cast(T.IntegerType()).alias("department_id"),
                     "department", "year", "count"))
@@ -266,8 +266,8 @@ def hires_by_department_year(hires: DataFrame, departments: DataFrame) -> DataFr
 def jobs_above_average(hires: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Job (id, title) groups hired strictly more often than the year's mean per hired job."""
     keyed = _key_counts(hires, ["job_id"], year)
-    named = _with_names(keyed, None, jobs).withColumnRenamed("__job_id", "id")
-    counts = _sum_counts(named, ["id", "job"]).select(
+    named = with_dimension_names(keyed, None, jobs).withColumnRenamed("__job_id", "id")
+    counts = sum_counts(named, ["id", "job"]).select(
         F.col("id").cast(T.IntegerType()).alias("id"), "job", "count")
     return above_mean(counts, "count").orderBy(F.desc("count"), F.asc("id"), F.asc("job"))
 

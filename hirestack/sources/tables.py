@@ -8,6 +8,8 @@ rows while keeping the table's column names and types.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +59,12 @@ def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class TableStore(ParquetTables):
-    """A writable Parquet table store; every table is a folder ``<root>/<name>``."""
+    """A writable Parquet table store; every table is a folder ``<root>/<name>``.
+
+    Each append lands in its own sub-folder (a commit), and tables are read recursively. A
+    commit is visible only once Spark's output committer has finished it, and writing a named
+    commit again replaces it, which makes a retried streaming micro-batch idempotent.
+    """
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -65,11 +72,23 @@ class TableStore(ParquetTables):
     def exists(self, name: str) -> bool:
         return hadoop.exists(self.spark, self.path(name))
 
-    def append(self, df: DataFrame, name: str) -> None:
-        """Append all rows of ``df``; no deduplication. Creates the table if absent."""
+    def read(self, name: str) -> DataFrame:
+        if not self.exists(name):
+            raise FileNotFoundError(f"table {name!r} is not stored below {self.root}")
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path(name))
+
+    def append(self, df: DataFrame, name: str, commit: str | None = None) -> None:
+        """Append all rows of ``df``; no deduplication. Creates the table if absent.
+
+        With ``commit`` given, the rows replace any earlier commit of that name (use one name
+        per streaming micro-batch); otherwise a fresh commit is added.
+        """
         if self.exists(name):
             df = conform_to(df, self.schema(name))
-        df.write.mode("append").parquet(self.path(name))
+        if commit is None:
+            df.write.mode("errorifexists").parquet(f"{self.path(name)}/append-{uuid.uuid4().hex}")
+        else:
+            df.write.mode("overwrite").parquet(f"{self.path(name)}/{commit}")
 
     def replace(self, df: DataFrame, name: str) -> None:
         """Replace all rows, keeping the table's columns and types.
