@@ -1,0 +1,18 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster if its input has fewer splits than task slots.
+
+    For CPU-heavy per-row work (JSON and CSV parsing) on an input stored in a few large,
+    unsplittable files. Inputs that already have enough splits are returned unchanged, so a
+    large input is never shuffled just to be parsed.
+    """
+    slots = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from hirestack.functions.calendar import utc_date
 from hirestack.functions.parsing import parse_ingest_timestamp, parse_lenient_timestamp
+from hirestack.operators.partitioning import spread
 from hirestack.session import new_work_path
 from hirestack.sources import records as rec
 from hirestack.sources.schemas import registry_from_table, schema_fields
@@ -56,7 +57,8 @@ def checked_records(records: DataFrame, batches: DataFrame,
     order) holding the converted fields, NULL for records of other tables.
     """
     tables = list(registry)
-    with_table = records.join(batches.select("batch_id", "table_name"), "batch_id", "inner")
+    with_table = spread(records).join(batches.select("batch_id", "table_name"), "batch_id",
+                                      "inner")
     registered = F.col("table_name").isin(tables) if tables else F.lit(False)
     parsed = with_table.select(
         "batch_id", "row_no", "table_name", "record",
@@ -87,10 +89,24 @@ def checked_records(records: DataFrame, batches: DataFrame,
     checks.append(F.when(F.col("registered") & F.col("malformed"),
                          _violation(None, "malformed_record")))
     with_typed = parsed.select("*", *typed_cols)
-    return with_typed.select(
-        "batch_id", "row_no", "table_name", "record", "registered", "malformed",
+    out_cols = ["batch_id", "row_no", "table_name", "record", "registered", "malformed",
+                "violations"] + [typed_column_name(i) for i in range(len(tables))]
+    checked = with_typed.select(
+        *out_cols[:6],
         F.array_compact(F.array(*checks)).cast(T.ArrayType(VIOLATION)).alias("violations"),
-        *[typed_column_name(i) for i in range(len(tables))])
+        *out_cols[7:])
+    return evaluate_once(checked)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, with its columns computed exactly once per row.
+
+    Each row is passed through a one-element ``inline``: filters placed on the result later
+    (including ones the optimizer infers) then apply to the computed values instead of being
+    pushed below the projection with the parse and validation expressions copied into them.
+    """
+    cols = df.columns
+    return df.select(F.inline(F.array(F.struct(*cols))))
 
 
 def batch_verdicts(checked: DataFrame, batches: DataFrame, registry: dict[str, T.StructType],
@@ -136,14 +152,26 @@ def admitted_rows(checked: DataFrame, verdicts: DataFrame, registry: dict[str, T
     return rows.select(f"{typed_column_name(index)}.*")
 
 
+def _violation_rows(df: DataFrame) -> DataFrame:
+    """One row per element of ``violations`` (as ``v``); records without any give no row.
+
+    ``explode_outer`` followed by a filter on the generated column keeps the optimizer from
+    inferring a ``size(violations) > 0`` filter and pushing it, with the whole validation
+    expression, below the projection that computes it once.
+    """
+    cols = [c for c in df.columns if c != "violations"]
+    exploded = df.select(*cols, F.explode_outer("violations").alias("v"))
+    return exploded.where(F.col("v").isNotNull())
+
+
 def rejects(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every violation: batch-level refusals and each failing field of each record.
 
     unknown_table and batch_size rows have row_no, field and record NULL; malformed_record rows
     have field NULL; record is the raw text.
     """
-    per_record = checked.where(F.size("violations") > 0).select(
-        "batch_id", "row_no", "table_name", F.explode("violations").alias("v"), "record")
+    per_record = _violation_rows(checked.select("batch_id", "row_no", "table_name", "violations",
+                                                "record"))
     per_record = per_record.select("batch_id", "row_no", "table_name",
                                    F.col("v.field").alias("field"),
                                    F.col("v.reason").alias("reason"), "record")
@@ -177,8 +205,7 @@ def daily_summary(verdicts: DataFrame) -> DataFrame:
 
 def field_findings(checked: DataFrame, reason: str) -> DataFrame:
     """(batch_id, row_no, table_name, field) for every violation with ``reason``."""
-    exploded = checked.where(F.col("registered") & ~F.col("malformed")).select(
-        "batch_id", "row_no", "table_name", F.explode("violations").alias("v"))
+    exploded = _violation_rows(checked.select("batch_id", "row_no", "table_name", "violations"))
     return exploded.where(F.col("v.reason") == F.lit(reason)).select(
         "batch_id", "row_no", "table_name", F.col("v.field").alias("field"))
 
@@ -192,13 +219,14 @@ def conformed(checked: DataFrame, registry: dict[str, T.StructType], table: str)
 
 def parsed_records(records: DataFrame) -> DataFrame:
     """batch_id, row_no and each record's top-level fields as text (NULL if not an object)."""
-    return records.select("batch_id", "row_no", rec.fields_as_text("record").alias("fields"))
+    return spread(records).select("batch_id", "row_no",
+                                  rec.fields_as_text("record").alias("fields"))
 
 
 def timestamp_parses(records: DataFrame, batches: DataFrame, table: str = "hired_employees",
                      field: str = "datetime") -> DataFrame:
     """The strict ingest parse and the lenient CSV parse of one field, side by side."""
-    rows = records.join(batches.where(F.col("table_name") == F.lit(table)).select("batch_id"),
+    rows = spread(records).join(batches.where(F.col("table_name") == F.lit(table)).select("batch_id"),
                         "batch_id", "left_semi")
     values = rec.fields_as_variants("record")
     with_value = rows.select("batch_id", "row_no",
