@@ -133,6 +133,20 @@ def batch_verdicts(checked: DataFrame, batches: DataFrame, registry: dict[str, T
         registered.alias("registered"), size_ok.alias("size_ok"), "submitted_at")
 
 
+def batch_sizes(records: DataFrame, batches: DataFrame, registry: dict[str, T.StructType],
+                max_rows: int | None = MAX_BATCH_ROWS) -> DataFrame:
+    """Batch-level checks only (no record is parsed): table_name, records, registered, size_ok."""
+    counts = records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("__records"))
+    registered = F.col("table_name").isin(list(registry)) if registry else F.lit(False)
+    records_n = F.coalesce(F.col("__records"), F.lit(0)).cast(T.IntegerType())
+    size_ok = records_n >= 1
+    if max_rows is not None:
+        size_ok = size_ok & (records_n <= max_rows)
+    return batches.select("batch_id", "table_name").join(counts, "batch_id", "left").select(
+        "batch_id", "table_name", records_n.alias("records"), registered.alias("registered"),
+        size_ok.alias("size_ok"))
+
+
 def batch_outcomes(verdicts: DataFrame) -> DataFrame:
     """batch_id, table_name, status ('appended' or 'refused') and ingested records."""
     return verdicts.select(
@@ -167,6 +181,9 @@ def _violation_rows(df: DataFrame) -> DataFrame:
 def rejects(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every violation: batch-level refusals and each failing field of each record.
 
+    ``verdicts`` needs table_name, registered and size_ok per batch (``batch_verdicts`` or the
+    cheaper ``batch_sizes``).
+
     unknown_table and batch_size rows have row_no, field and record NULL; malformed_record rows
     have field NULL; record is the raw text.
     """
@@ -298,10 +315,11 @@ def run_ingest_appended_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_ingest_rejects(spark: SparkSession, tables_dir: str,
                        rejects_path: str | None = None) -> DataFrame:
     """Append every violation to a rejects log table and return what it holds."""
-    checked, batches, registry = _checked(spark, tables_dir)
-    verdicts = batch_verdicts(checked, batches, registry)
+    records, batches, registry = _inputs(spark, tables_dir)
+    checked = checked_records(records, batches, registry)
+    sizes = batch_sizes(records, batches, registry)
     path = rejects_path or new_work_path(spark, "ingest-rejects")
-    rejects(checked, verdicts).write.mode("append").parquet(path)
+    rejects(checked, sizes).write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
 
@@ -312,8 +330,9 @@ def run_batch_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checked, batches, registry = _checked(spark, tables_dir)
-    return reject_reason_counts(rejects(checked, batch_verdicts(checked, batches, registry)))
+    records, batches, registry = _inputs(spark, tables_dir)
+    checked = checked_records(records, batches, registry)
+    return reject_reason_counts(rejects(checked, batch_sizes(records, batches, registry)))
 
 
 def run_ingest_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from hirestack.functions.calendar import in_year, utc_quarter, utc_year
 from hirestack.operators.aggregates import above_mean, count_by
-from hirestack.operators.joins import join_dimension, key_multiplicity, small_side
+from hirestack.operators.joins import join_dimension, key_multiplicity
 from hirestack.operators.windows import dense_grid, share_of_total, stack_offsets
 from hirestack.sources.tables import ParquetTables
 
@@ -106,13 +106,17 @@ def _key_counts(hires: DataFrame, keys: list[str], year: int | None) -> DataFram
 
 def with_dimension_names(counts: DataFrame, departments: DataFrame | None,
                 jobs: DataFrame | None) -> DataFrame:
-    """Attach dimension names to key counts (inner joins; duplicates multiply)."""
+    """Attach dimension names to key counts (inner joins; duplicates multiply).
+
+    Both sides are small here (counts per key combination, and dimensions), so the planner's
+    own size estimates choose the join strategy.
+    """
     out = counts
     if departments is not None:
-        out = out.join(small_side(_departments(departments)),
-                       F.col("department_id") == F.col("__dept_id"), "inner")
+        out = out.join(_departments(departments), F.col("department_id") == F.col("__dept_id"),
+                       "inner")
     if jobs is not None:
-        out = out.join(small_side(_jobs(jobs)), F.col("job_id") == F.col("__job_id"), "inner")
+        out = out.join(_jobs(jobs), F.col("job_id") == F.col("__job_id"), "inner")
     return out
 
 
@@ -288,8 +292,8 @@ def report_reconciliation(hires: DataFrame, departments: DataFrame, jobs: DataFr
     base = hires.where(F.col("datetime").isNotNull()).select(
         utc_year("datetime").cast(T.IntegerType()).alias("year"), "department_id", "job_id")
     keyed = base.groupBy("year", "department_id", "job_id").agg(F.count(F.lit(1)).alias("n"))
-    with_d = keyed.join(small_side(dept_m), F.col("department_id") == F.col("__dk"), "left")
-    with_j = with_d.join(small_side(job_m), F.col("job_id") == F.col("__jk"), "left")
+    with_d = keyed.join(dept_m, F.col("department_id") == F.col("__dk"), "left")
+    with_j = with_d.join(job_m, F.col("job_id") == F.col("__jk"), "left")
     dm = F.coalesce(F.col("__dm"), F.lit(0))
     jm = F.coalesce(F.col("__jm"), F.lit(0))
     n = F.col("n")
