@@ -255,6 +255,33 @@ def timestamp_parses(records: DataFrame, batches: DataFrame, table: str = "hired
                           parse_lenient_timestamp(text).alias("lenient_value"))
 
 
+def retry_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """Batches that repeat the table and records of an earlier batch (lower batch_id).
+
+    Each batch gets a fingerprint that is a sum over its records (so a huge batch costs one
+    partial sum per task, and no batch is ever gathered in one place); batches sharing a table,
+    record count and fingerprint are candidates, and a candidate is confirmed by joining its
+    records to the earlier batch's on (row_no, record) and counting exact matches. Output:
+    batch_id, table_name, records and original_batch_id (the earliest batch it repeats).
+    """
+    digest = F.xxhash64("row_no", "record").cast(T.DecimalType(38, 0))
+    prints = (records.groupBy("batch_id")
+              .agg(F.count(F.lit(1)).alias("records"), F.sum(digest).alias("__print"))
+              .join(batches.select("batch_id", "table_name"), "batch_id"))
+    first = prints.groupBy("table_name", "records", "__print").agg(
+        F.min("batch_id").alias("original_batch_id"))
+    candidates = prints.join(first, ["table_name", "records", "__print"]).where(
+        F.col("batch_id") != F.col("original_batch_id"))
+    mine = records.join(candidates.select("batch_id", "original_batch_id"), "batch_id")
+    theirs = records.select(F.col("batch_id").alias("original_batch_id"), "row_no", "record")
+    matched = (mine.join(theirs, ["original_batch_id", "row_no", "record"])
+               .groupBy("batch_id").agg(F.count(F.lit(1)).alias("__matched")))
+    return (candidates.join(matched, "batch_id")
+            .where(F.col("__matched") == F.col("records"))
+            .select("batch_id", "table_name", F.col("records").cast(T.IntegerType()),
+                    "original_batch_id"))
+
+
 def run_ingest(spark: SparkSession, records: DataFrame, batches: DataFrame,
                registry: dict[str, T.StructType], store: TableStore, work_path: str,
                max_rows: int | None = MAX_BATCH_ROWS, commit: str | None = None) -> DataFrame:
@@ -323,6 +350,11 @@ def run_ingest_rejects(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
 
+def run_retry_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records, batches, _ = _inputs(spark, tables_dir)
+    return retry_batches(records, batches)
+
+
 def run_batch_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked, batches, registry = _checked(spark, tables_dir)
     return batch_verdicts(checked, batches, registry).select(

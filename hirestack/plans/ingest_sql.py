@@ -208,3 +208,15 @@ LATERAL (SELECT s.pos AS pos,
                 CAST(json_extract(s.schema_json, '$.fields[' || (s.pos - 1) || '].nullable')
                      AS BOOLEAN) AS nullable) f
 """
+
+RETRY_BATCHES_SQL = """
+WITH b AS (
+  SELECT r.batch_id, i.table_name, count(*) AS records,
+         list_sort(list(r.row_no::VARCHAR || chr(1) || r.record)) AS content
+  FROM ingest_records r JOIN ingest_batches i USING (batch_id)
+  GROUP BY r.batch_id, i.table_name),
+f AS (SELECT *, min(batch_id) OVER (PARTITION BY table_name, content) AS original_batch_id
+      FROM b)
+SELECT batch_id, table_name, CAST(records AS INTEGER) AS records, original_batch_id
+FROM f WHERE batch_id <> original_batch_id
+"""

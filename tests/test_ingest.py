@@ -148,3 +148,27 @@ def test_parsed_records_keep_absent_and_null_apart(spark):
     got = {r["row_no"]: r["fields"] for r in ingest.parsed_records(df).collect()}
     assert got[1] == {"a": None, "b": "xé", "c": "1.5", "d": "[1,2]", "e": "true"}
     assert got[2] is None and got[3] is None and got[4] is None
+
+
+def test_retry_batches_match_a_brute_force_comparison(spark):
+    # Made-up batches: 2 repeats 1, 4 repeats 1 with rows in another order, 3 differs in one
+    # record, 5 has the same records as 1 but targets another table.
+    a, b, c = '{"id": 1}', '{"id": 2}', '{"id": 3}'
+    content = {1: [(1, a), (2, b)], 2: [(1, a), (2, b)], 3: [(1, a), (2, c)],
+               4: [(2, b), (1, a)], 5: [(1, a), (2, b)], 6: [(1, b), (2, a)]}
+    tables = {1: "jobs", 2: "jobs", 3: "jobs", 4: "jobs", 5: "departments", 6: "jobs"}
+    records = spark.createDataFrame(
+        [(bid, row_no, rec) for bid, rows in content.items() for row_no, rec in rows],
+        "batch_id bigint, row_no int, record string")
+    batches = spark.createDataFrame(
+        [(bid, datetime(2021, 1, bid), t, None) for bid, t in tables.items()],
+        "batch_id bigint, submitted_at timestamp, table_name string, client string")
+    got = {(r["batch_id"], r["original_batch_id"])
+           for r in ingest.retry_batches(records, batches).collect()}
+    expected = set()
+    for bid in content:
+        earlier = [o for o in content if o < bid and tables[o] == tables[bid]
+                   and sorted(content[o]) == sorted(content[bid])]
+        if earlier:
+            expected.add((bid, min(earlier)))
+    assert got == expected == {(2, 1), (4, 1)}
