@@ -1,4 +1,4 @@
-"""Reference SQL for the snapshot catalogue jobs, for cross-checking in another engine (DuckDB).
+"""Equivalent SQL for the snapshot catalogue jobs, for cross-checking in another engine (DuckDB).
 
 The statements read the store listing ``backup_files`` and the registry ``table_schemas``.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL for the ingest jobs, for cross-checking in another engine (DuckDB dialect).
+"""Equivalent SQL for the ingest jobs, for cross-checking in another engine (DuckDB dialect).
 
 The statements restate the validation rules over ``ingest_batches`` and ``ingest_records`` for
 the four registered schemas (hired_employees, departments, jobs, salary_bands), which are spelt

@@ -1,4 +1,4 @@
-"""Reference SQL for the CSV load jobs, for cross-checking in another engine (DuckDB dialect).
+"""Equivalent SQL for the CSV load jobs, for cross-checking in another engine (DuckDB dialect).
 
 The statements restate the load rules over ``extract_lines``: fields split at commas outside
 double quotes, quotes removed, empty fields NULL; integers are an optional minus and digits

@@ -1,4 +1,4 @@
-"""Reference SQL for the reports and quality checks, for cross-checking in another engine.
+"""Equivalent SQL for the reports and quality checks, for cross-checking in another engine.
 
 Each constant states what one job returns as plain SQL over the tables ``hired_employees``,
 ``departments`` and ``jobs``; ``{year}`` and ``{next_year}`` are filled in by ``for_year``. The
