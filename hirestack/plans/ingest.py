@@ -20,6 +20,8 @@ which adaptive execution broadcasts when the verdicts are small or splits when a
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +36,6 @@ from hirestack.sources.tables import ParquetTables, TableStore
 
 MAX_BATCH_ROWS = 1000
 
-VIOLATION = T.StructType([T.StructField("field", T.StringType()),
-                          T.StructField("reason", T.StringType())])
-
 REJECT_COLUMNS = ["batch_id", "row_no", "table_name", "field", "reason", "record"]
 
 
@@ -44,8 +43,20 @@ def typed_column_name(index: int) -> str:
     return f"typed_{index}"
 
 
-def _violation(field: str | None, reason: str) -> Column:
-    return F.struct(F.lit(field).cast("string").alias("field"), F.lit(reason).alias("reason"))
+_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+
+def _literal(name: str) -> str:
+    """A table or field name as a SQL string literal (names are plain identifiers)."""
+    if not _NAME.fullmatch(name):
+        raise ValueError(f"not a plain identifier: {name!r}")
+    return f"'{name}'"
+
+
+def _violation_sql(condition: str, field: str | None, reason: str) -> str:
+    field_sql = _literal(field) if field else "CAST(NULL AS STRING)"
+    return (f"CASE WHEN {condition} THEN named_struct('field', {field_sql}, "
+            f"'reason', '{reason}') END")
 
 
 def checked_records(records: DataFrame, batches: DataFrame,
@@ -55,6 +66,9 @@ def checked_records(records: DataFrame, batches: DataFrame,
     Columns: batch_id, row_no, table_name, record, registered, malformed, violations
     (array of (field, reason)), and one struct ``typed_<i>`` per registered table (in registry
     order) holding the converted fields, NULL for records of other tables.
+
+    The per-field rules are assembled as SQL expression text, one expression per output
+    column, so that building the plan costs a handful of calls whatever the schemas' width.
     """
     tables = list(registry)
     with_table = spread(records).join(batches.select("batch_id", "table_name"), "batch_id",
@@ -66,35 +80,36 @@ def checked_records(records: DataFrame, batches: DataFrame,
         rec.fields_as_variants("record").alias("__values"))
     parsed = parsed.withColumn("malformed", F.col("__values").isNull())
 
-    values = F.col("__values")
     typed_cols, checks = [], []
     for index, table in enumerate(tables):
         schema = registry[table]
-        is_table = (F.col("table_name") == F.lit(table)) & ~F.col("malformed")
+        is_table = f"table_name = {_literal(table)} AND NOT malformed"
         converted = []
         for field in schema.fields:
-            value = F.try_element_at(values, F.lit(field.name))
-            converted.append(rec.convert(value, field.dataType).alias(field.name))
-        typed_cols.append(F.when(is_table, F.struct(*converted)).alias(typed_column_name(index)))
+            value = f"try_element_at(__values, {_literal(field.name)})"
+            converted.append(f"{_literal(field.name)}, {rec.convert_sql(value, field.dataType)}")
+        typed_cols.append(f"CASE WHEN {is_table} THEN named_struct({', '.join(converted)}) END "
+                          f"AS {typed_column_name(index)}")
         for field in schema.fields:
-            key = F.lit(field.name)
-            present = F.map_contains_key(values, key)
-            is_null = present & F.is_variant_null(F.try_element_at(values, key))
-            typed_value = F.col(typed_column_name(index)).getField(field.name)
+            key = _literal(field.name)
+            present = f"map_contains_key(__values, {key})"
+            is_null = f"({present} AND is_variant_null(try_element_at(__values, {key})))"
+            typed_value = f"{typed_column_name(index)}.`{field.name}`"
             if not field.nullable:
-                checks.append(F.when(is_table & ~present, _violation(field.name, "missing_field")))
-                checks.append(F.when(is_table & is_null, _violation(field.name, "null_value")))
-            checks.append(F.when(is_table & present & ~is_null & typed_value.isNull(),
-                                 _violation(field.name, "invalid_type")))
-    checks.append(F.when(F.col("registered") & F.col("malformed"),
-                         _violation(None, "malformed_record")))
-    with_typed = parsed.select("*", *typed_cols)
-    out_cols = ["batch_id", "row_no", "table_name", "record", "registered", "malformed",
-                "violations"] + [typed_column_name(i) for i in range(len(tables))]
-    checked = with_typed.select(
-        *out_cols[:6],
-        F.array_compact(F.array(*checks)).cast(T.ArrayType(VIOLATION)).alias("violations"),
-        *out_cols[7:])
+                checks.append(_violation_sql(f"{is_table} AND NOT {present}", field.name,
+                                             "missing_field"))
+                checks.append(_violation_sql(f"{is_table} AND {is_null}", field.name,
+                                             "null_value"))
+            checks.append(_violation_sql(
+                f"{is_table} AND {present} AND NOT {is_null} AND {typed_value} IS NULL",
+                field.name, "invalid_type"))
+    checks.append(_violation_sql("registered AND malformed", None, "malformed_record"))
+    with_typed = parsed.selectExpr("*", *typed_cols)
+    violations = (f"CAST(array_compact(array({', '.join(checks)})) AS "
+                  f"array<struct<field: string, reason: string>>) AS violations")
+    checked = with_typed.selectExpr(
+        "batch_id", "row_no", "table_name", "record", "registered", "malformed", violations,
+        *[typed_column_name(i) for i in range(len(tables))])
     return evaluate_once(checked)
 
 

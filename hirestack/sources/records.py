@@ -12,8 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirestack.functions.parsing import (INTEGER_TEXT, parse_decimal, parse_ingest_timestamp,
-                                         parse_int32)
 
 # Text that can hold exactly one JSON object: '{' ... '}' with optional surrounding blanks.
 OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
@@ -53,40 +51,51 @@ def value_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def convert(value: Column, dtype: T.DataType) -> Column:
-    """Convert a present, non-null JSON value to ``dtype``; NULL if it does not convert.
+# The same shapes as in hirestack.functions.parsing, written without backslashes so that they
+# can be embedded in SQL string literals unchanged.
+_INT_SHAPE = "^-?[0-9]+$"
+_TS_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_NUMBER_SHAPE = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def convert_sql(value: str, dtype: T.DataType) -> str:
+    """SQL for converting a present, non-null JSON value (a variant expression) to ``dtype``.
+
+    NULL if the value does not convert:
 
     * int: a JSON integer or a digit string within 32 bits ("abc", 3000000000, 1.9, true fail)
     * timestamp: a string exactly ``yyyy-MM-dd HH:mm:ss`` naming a real UTC time
     * string: a JSON string
     * decimal: a number or numeric string that fits after rounding half up
+
+    Written as SQL text so that a whole record check is one expression for the JVM to build.
     """
-    jtype = json_type(value)
-    text = value_text(value)
-    is_string = jtype == F.lit("STRING")
-    is_number = jtype.rlike(r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    jtype = f"schema_of_variant({value})"
+    text = f"try_variant_get({value}, '$', 'string')"
+    is_string = f"{jtype} = 'STRING'"
+    is_number = f"{jtype} RLIKE '^(BIGINT|DECIMAL|DOUBLE|FLOAT)'"
+    name = dtype.simpleString()
     if isinstance(dtype, T.StringType):
-        return F.when(is_string, text)
-    if isinstance(dtype, T.IntegerType):
-        return F.when(jtype == F.lit("BIGINT"), F.try_variant_get(value, "$", "int")) \
-            .when(is_string, parse_int32(text))
-    if isinstance(dtype, (T.LongType, T.ShortType, T.ByteType)):
-        name = dtype.simpleString()
-        return F.when(jtype == F.lit("BIGINT"), F.try_variant_get(value, "$", name)) \
-            .when(is_string & text.rlike(INTEGER_TEXT), text.try_cast(dtype))
+        return f"CASE WHEN {is_string} THEN {text} END"
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return (f"CASE WHEN {jtype} = 'BIGINT' THEN try_variant_get({value}, '$', '{name}') "
+                f"WHEN {is_string} AND {text} RLIKE '{_INT_SHAPE}' "
+                f"THEN try_cast({text} AS {name}) END")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        parsed = parse_ingest_timestamp(text)
+        parsed = f"try_cast(concat({text}, 'Z') AS timestamp)"
         if isinstance(dtype, T.TimestampNTZType):
-            parsed = parsed.try_cast(dtype)
-        return F.when(is_string, parsed)
+            parsed = f"try_cast({parsed} AS {name})"
+        return f"CASE WHEN {is_string} AND {text} RLIKE '{_TS_SHAPE}' THEN {parsed} END"
     if isinstance(dtype, T.DecimalType):
-        return F.when(is_number | is_string, parse_decimal(text, dtype))
+        return (f"CASE WHEN ({is_number} OR {is_string}) AND {text} RLIKE '{_NUMBER_SHAPE}' "
+                f"THEN try_cast({text} AS {name}) END")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(is_number, text.try_cast(dtype)).when(
-            is_string, parse_decimal(text, T.DecimalType(38, 18)).cast(dtype))
+        return (f"CASE WHEN ({is_number} OR {is_string}) AND {text} RLIKE '{_NUMBER_SHAPE}' "
+                f"THEN try_cast({text} AS {name}) END")
     if isinstance(dtype, T.BooleanType):
-        return F.when(jtype == F.lit("BOOLEAN"), F.try_variant_get(value, "$", "boolean"))
+        return f"CASE WHEN {jtype} = 'BOOLEAN' THEN try_variant_get({value}, '$', 'boolean') END"
     if isinstance(dtype, T.DateType):
-        return F.when(is_string & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                      text.try_cast(dtype))
-    return F.try_variant_get(value, "$", dtype.simpleString())
+        return (f"CASE WHEN {is_string} AND {text} RLIKE '{_DATE_SHAPE}' "
+                f"THEN try_cast({text} AS date) END")
+    return f"try_variant_get({value}, '$', '{name}')"
