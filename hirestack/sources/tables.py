@@ -13,10 +13,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from hirestack.sources import hadoop
 
 
+def _condition(exc: AnalysisException) -> str | None:
+    getter = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
+    return getter() if getter else None
+
+
 class ParquetTables:
     """Read-only access to Parquet tables below ``root``."""
 
@@ -35,9 +41,14 @@ class ParquetTables:
                    for p in (f"{self.root}/{name}.parquet", f"{self.root}/{name}"))
 
     def read(self, name: str) -> DataFrame:
-        if not self.exists(name):
-            raise FileNotFoundError(f"table {name!r} is not stored below {self.root}")
-        return self.spark.read.parquet(self.path(name))
+        """The table's rows; the reader resolves the path, so no separate existence check."""
+        for candidate in (f"{self.root}/{name}.parquet", f"{self.root}/{name}"):
+            try:
+                return self.spark.read.parquet(candidate)
+            except AnalysisException as exc:
+                if _condition(exc) != "PATH_NOT_FOUND":
+                    raise
+        raise FileNotFoundError(f"table {name!r} is not stored below {self.root}")
 
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
@@ -73,9 +84,12 @@ class TableStore(ParquetTables):
         return hadoop.exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        if not self.exists(name):
-            raise FileNotFoundError(f"table {name!r} is not stored below {self.root}")
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path(name))
+        try:
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path(name))
+        except AnalysisException as exc:
+            if _condition(exc) != "PATH_NOT_FOUND":
+                raise
+        raise FileNotFoundError(f"table {name!r} is not stored below {self.root}")
 
     def append(self, df: DataFrame, name: str, commit: str | None = None) -> None:
         """Append all rows of ``df``; no deduplication. Creates the table if absent.
