@@ -108,13 +108,13 @@ class TableStore(ParquetTables):
         """Replace all rows, keeping the table's columns and types.
 
         ``df`` must not be a lazy read of the table itself: it has to be stored elsewhere
-        (a snapshot, a staged copy), because the old files are deleted before the new ones
-        are written.
+        (a snapshot, a staged copy), because Spark's overwrite removes the table's old files
+        before the new ones are written. Callers check everything that could fail first.
         """
         if self.exists(name):
             df = conform_to(df, self.schema(name))
         df.write.mode("overwrite").parquet(self.path(name))
 
     def copy_from(self, source: DataFrame, name: str) -> None:
-        """Store ``source`` as table ``name``, replacing anything stored under that name."""
-        source.write.mode("overwrite").parquet(self.path(name))
+        """Store ``source`` as a new table ``name``; fails if that table already exists."""
+        source.write.mode("errorifexists").parquet(self.path(name))
