@@ -92,3 +92,19 @@ def test_no_python_in_any_plan(spark):
     for df in frames:
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_calendar_follows_utc_in_any_session_time_zone(spark):
+    hires = spark.createDataFrame(
+        [(1, datetime(2021, 1, 1, 0, 30)), (2, datetime(2020, 12, 31, 23, 59, 59))],
+        "id long, datetime timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r["id"]: (r["year"], r["quarter"]) for r in reports.hire_calendar(
+            hires.withColumn("name", F.lit("x"))).collect()}
+        in_2021 = [r["id"] for r in reports.hires_in_year(hires, 2021).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {1: (2021, 1), 2: (2020, 4)}
+    assert in_2021 == [1]
