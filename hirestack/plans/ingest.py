@@ -316,7 +316,8 @@ def run_ingest(spark: SparkSession, records: DataFrame, batches: DataFrame,
     verdicts = spark.read.parquet(verdicts_path)
     for table in registry:
         store.append(admitted_rows(checked, verdicts, registry, table), table, commit)
-    store.append(rejects(checked, verdicts), "ingest_rejects", commit)
+    logged = rejects(checked, verdicts).withColumn("logged_at", F.current_timestamp())
+    store.append(logged, "ingest_rejects", commit)
     outcomes = batch_outcomes(verdicts)
     store.append(outcomes, "ingest_verdicts", commit)
     return outcomes
@@ -361,7 +362,8 @@ def run_ingest_rejects(spark: SparkSession, tables_dir: str,
     checked = checked_records(records, batches, registry)
     sizes = batch_sizes(records, batches, registry)
     path = rejects_path or new_work_path(spark, "ingest-rejects")
-    rejects(checked, sizes).write.mode("append").parquet(path)
+    logged = rejects(checked, sizes).withColumn("logged_at", F.current_timestamp())
+    logged.write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
 
