@@ -141,3 +141,16 @@ def test_row_differences_count_repeats(spark):
     after = spark.createDataFrame([(1, None), (2, "b"), (2, "b"), (3, "c")], "id int, v string")
     got = {tuple(r) for r in backups.row_differences(before, after).collect()}
     assert got == {("removed", 1, None, 1), ("added", 2, "b", 1), ("added", 3, "c", 1)}
+
+
+def test_restore_latest_uses_newest_restorable_snapshot(spark, stores):
+    store, snaps = stores
+    snaps.write(spark.createDataFrame([(7, "Old", None, 1, 1)], DDL), "hired_employees", T1)
+    snaps.write(store.read("hired_employees"), "hired_employees", T2)
+    os.makedirs(f"{snaps.base}/hired_employees/20990101T000000Z")
+    store.append(spark.createDataFrame([(9, "Extra", None, 1, 1)], DDL), "hired_employees")
+    result = {r["table_name"]: (r["snapshot_id"], r["status"]) for r in backups.restore_latest(
+        spark, snaps, store, ["hired_employees", "jobs"]).collect()}
+    assert result == {"hired_employees": ("20240102T030406Z", "success"),
+                      "jobs": (None, "error")}
+    assert multiset(store.read("hired_employees").collect()) == multiset(ROWS)
