@@ -80,6 +80,30 @@ def name_collisions(departments: DataFrame, jobs: DataFrame) -> DataFrame:
     return grouped.where(F.size("ids") > 1).select("table_name", "name", "ids")
 
 
+# Longest name accepted without a 'long' flag.
+NAME_MAX_CHARS = 1000
+
+
+def hire_name_issues(hires: DataFrame, max_chars: int = NAME_MAX_CHARS) -> DataFrame:
+    """Stored hires whose name needs attention, with every issue found, in one map-only pass.
+
+    Issues: 'missing' (NULL), 'empty' (no characters, or blanks only), 'padded' (leading or
+    trailing blanks), 'upper_case' (letters, all upper case), 'comma' (such as "Last, First"),
+    'long' (over ``max_chars`` characters) and 'non_ascii'. Columns: id, name, issues.
+    """
+    name = F.col("name")
+    issues = F.array_compact(F.array(
+        F.when(name.isNull(), F.lit("missing")),
+        F.when(F.trim(name) == "", F.lit("empty")),
+        F.when((F.trim(name) != "") & (F.trim(name) != name), F.lit("padded")),
+        F.when((F.upper(name) == name) & (F.lower(name) != name), F.lit("upper_case")),
+        F.when(name.contains(","), F.lit("comma")),
+        F.when(F.length(name) > max_chars, F.lit("long")),
+        F.when(name.rlike("[^\\x00-\\x7F]"), F.lit("non_ascii"))))
+    flagged = hires.select("id", "name", issues.alias("issues"))
+    return flagged.where(F.size("issues") > 0)
+
+
 def star_null_counts(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Rows and NULLs per column of the three star tables (empty strings are not NULL)."""
     return union_all([null_counts(hires, "hired_employees"),
@@ -110,6 +134,11 @@ def run_star_null_counts(spark: SparkSession, tables_dir: str):
     return star_null_counts(*star_tables(spark, tables_dir))
 
 
+def run_hire_name_issues(spark: SparkSession, tables_dir: str):
+    hires, _, _ = star_tables(spark, tables_dir)
+    return hire_name_issues(hires)
+
+
 def run_table_scan(spark: SparkSession, tables_dir: str):
     """The whole stored hires table, read in parallel file splits, every row once."""
     hires, _, _ = star_tables(spark, tables_dir)

@@ -237,6 +237,21 @@ SELECT 'jobs' AS table_name, 'job' AS column_name, count(*) AS rows,
 
 TABLE_SCAN_SQL = "SELECT * FROM hired_employees"
 
+HIRE_NAME_ISSUES_SQL = r"""
+SELECT id, name, issues FROM (
+  SELECT id, name, list_filter([
+      CASE WHEN name IS NULL THEN 'missing' END,
+      CASE WHEN trim(name) = '' THEN 'empty' END,
+      CASE WHEN trim(name) <> '' AND trim(name) <> name THEN 'padded' END,
+      CASE WHEN upper(name) = name AND lower(name) <> name THEN 'upper_case' END,
+      CASE WHEN contains(name, ',') THEN 'comma' END,
+      CASE WHEN length(name) > 1000 THEN 'long' END,
+      CASE WHEN regexp_matches(name, '[^\x00-\x7F]') THEN 'non_ascii' END],
+    lambda x: x IS NOT NULL) AS issues
+  FROM hired_employees) t
+WHERE len(issues) > 0
+"""
+
 
 def for_year(sql: str, year: int) -> str:
     """Fill the year placeholders of a statement."""
