@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from hirestack.functions.calendar import utc_date
 from hirestack.functions.parsing import parse_ingest_timestamp, parse_lenient_timestamp
+from hirestack.operators.evaluation import evaluate_once
 from hirestack.operators.partitioning import spread
 from hirestack.session import new_work_path
 from hirestack.sources import records as rec
@@ -113,17 +114,6 @@ def checked_records(records: DataFrame, batches: DataFrame,
     return evaluate_once(checked)
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
-    """``df`` unchanged, with its columns computed exactly once per row.
-
-    Each row is passed through a one-element ``inline``: filters placed on the result later
-    (including ones the optimizer infers) then apply to the computed values instead of being
-    pushed below the projection with the parse and validation expressions copied into them.
-    """
-    cols = df.columns
-    return df.select(F.inline(F.array(F.struct(*cols))))
-
-
 def batch_verdicts(checked: DataFrame, batches: DataFrame, registry: dict[str, T.StructType],
                    max_rows: int | None = MAX_BATCH_ROWS) -> DataFrame:
     """One row per batch: table_name, records, invalid_records, admitted (and submitted_at).
