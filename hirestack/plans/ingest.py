@@ -251,8 +251,8 @@ def timestamp_parses(records: DataFrame, batches: DataFrame, table: str = "hired
     rows = spread(records).join(batches.where(F.col("table_name") == F.lit(table)).select("batch_id"),
                         "batch_id", "left_semi")
     values = rec.fields_as_variants("record")
-    with_value = rows.select("batch_id", "row_no",
-                             F.try_element_at(values, F.lit(field)).alias("__v"))
+    with_value = evaluate_once(rows.select("batch_id", "row_no",
+                                           F.try_element_at(values, F.lit(field)).alias("__v")))
     present = with_value.where(F.col("__v").isNotNull() & ~F.is_variant_null("__v"))
     text = rec.value_text(F.col("__v"))
     return present.select("batch_id", "row_no", text.alias("datetime_text"),
