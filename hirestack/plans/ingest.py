@@ -266,7 +266,8 @@ def retry_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
     Each batch gets a fingerprint that is a sum over its records (so a huge batch costs one
     partial sum per task, and no batch is ever gathered in one place); batches sharing a table,
     record count and fingerprint are candidates, and a candidate is confirmed by joining its
-    records to the earlier batch's on (row_no, record) and counting exact matches. Output:
+    records to the earlier batch's on (row_no, record) and counting exact matches. Only the
+    records of candidate and original batches reach that join. Output:
     batch_id, table_name, records and original_batch_id (the earliest batch it repeats).
     """
     digest = F.xxhash64("row_no", "record").cast(T.DecimalType(38, 0))
@@ -278,7 +279,9 @@ def retry_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
     candidates = prints.join(first, ["table_name", "records", "__print"]).where(
         F.col("batch_id") != F.col("original_batch_id"))
     mine = records.join(candidates.select("batch_id", "original_batch_id"), "batch_id")
-    theirs = records.select(F.col("batch_id").alias("original_batch_id"), "row_no", "record")
+    originals = candidates.select(F.col("original_batch_id").alias("batch_id")).distinct()
+    theirs = records.join(originals, "batch_id", "left_semi").select(
+        F.col("batch_id").alias("original_batch_id"), "row_no", "record")
     matched = (mine.join(theirs, ["original_batch_id", "row_no", "record"])
                .groupBy("batch_id").agg(F.count(F.lit(1)).alias("__matched")))
     return (candidates.join(matched, "batch_id")
