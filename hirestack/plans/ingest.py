@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -290,6 +290,34 @@ def retry_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
                     "original_batch_id"))
 
 
+# Batch ids per bucket of the running-maximum scan in ``late_batches``.
+LATE_BUCKET_IDS = 100_000
+
+
+def late_batches(batches: DataFrame, bucket_ids: int = LATE_BUCKET_IDS) -> DataFrame:
+    """Batches submitted earlier than some batch with a lower id (late arrivals).
+
+    Output: batch_id, table_name, submitted_at, latest_before (the latest submitted_at among
+    lower batch ids) and lag_seconds. The running maximum is a two-level scan: a window within
+    buckets of ``bucket_ids`` consecutive ids (ids are unique, so no bucket holds more), plus a
+    window over the per-bucket maxima (one row per bucket), joined back by bucket.
+    """
+    bucket = F.floor(F.col("batch_id") / F.lit(bucket_ids)).alias("__bucket")
+    rows = batches.select("batch_id", "table_name", "submitted_at", bucket)
+    within = Window.partitionBy("__bucket").orderBy("batch_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows = rows.withColumn("__before_in_bucket", F.max("submitted_at").over(within))
+    maxima = rows.groupBy("__bucket").agg(F.max("submitted_at").alias("__bucket_max"))
+    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior = maxima.select("__bucket", F.max("__bucket_max").over(earlier).alias("__before"))
+    joined = rows.join(prior, "__bucket")
+    latest = F.greatest("__before_in_bucket", "__before")
+    lag = (F.unix_micros(latest) - F.unix_micros("submitted_at")) / F.lit(1_000_000.0)
+    return joined.where(F.col("submitted_at") < latest).select(
+        "batch_id", "table_name", "submitted_at", latest.alias("latest_before"),
+        lag.alias("lag_seconds"))
+
+
 def run_ingest(spark: SparkSession, records: DataFrame, batches: DataFrame,
                registry: dict[str, T.StructType], store: TableStore, work_path: str,
                max_rows: int | None = MAX_BATCH_ROWS, commit: str | None = None) -> DataFrame:
@@ -360,6 +388,11 @@ def run_ingest_rejects(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
 
+def run_late_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, batches, _ = _inputs(spark, tables_dir)
+    return late_batches(batches)
+
+
 def run_retry_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, batches, _ = _inputs(spark, tables_dir)
     return retry_batches(records, batches)

@@ -220,3 +220,12 @@ f AS (SELECT *, min(batch_id) OVER (PARTITION BY table_name, content) AS origina
 SELECT batch_id, table_name, CAST(records AS INTEGER) AS records, original_batch_id
 FROM f WHERE batch_id <> original_batch_id
 """
+
+LATE_BATCHES_SQL = """
+SELECT batch_id, table_name, submitted_at, latest_before,
+       (epoch_us(latest_before) - epoch_us(submitted_at)) / 1e6 AS lag_seconds
+FROM (SELECT *, max(submitted_at) OVER (ORDER BY batch_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+      FROM ingest_batches) b
+WHERE submitted_at < latest_before
+"""

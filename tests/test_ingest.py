@@ -172,3 +172,19 @@ def test_retry_batches_match_a_brute_force_comparison(spark):
         if earlier:
             expected.add((bid, min(earlier)))
     assert got == expected == {(2, 1), (4, 1)}
+
+
+def test_late_batches_match_a_brute_force_scan(spark):
+    # Made-up submission times; small buckets so the scan crosses bucket borders.
+    times = {1: 10, 2: 5, 3: 30, 4: 31, 5: 29, 6: 40, 7: 12, 9: 41, 10: 41, 12: 1}
+    batches = spark.createDataFrame(
+        [(b, datetime(2021, 1, 1, 0, 0, t), "jobs", None) for b, t in times.items()],
+        "batch_id bigint, submitted_at timestamp, table_name string, client string")
+    got = {r["batch_id"]: r["lag_seconds"]
+           for r in ingest.late_batches(batches, bucket_ids=3).collect()}
+    expected = {}
+    for b, t in times.items():
+        before = [times[o] for o in times if o < b]
+        if before and max(before) > t:
+            expected[b] = float(max(before) - t)
+    assert got == expected == {2: 5.0, 5: 2.0, 7: 28.0, 12: 40.0}
