@@ -229,3 +229,13 @@ FROM (SELECT *, max(submitted_at) OVER (ORDER BY batch_id
       FROM ingest_batches) b
 WHERE submitted_at < latest_before
 """
+
+PARSE_RECORDS_SQL = """
+SELECT batch_id, row_no,
+       CASE WHEN json_type(jrec) = 'OBJECT' THEN
+         map_from_entries(list_transform(json_keys(jrec), lambda k: {
+           'key': k, 'value': json_extract_string(jrec, '$."' || k || '"')}))
+       END AS fields
+FROM (SELECT batch_id, row_no, CASE WHEN json_valid(record) THEN record END AS jrec
+      FROM ingest_records) r
+"""

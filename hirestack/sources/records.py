@@ -30,9 +30,24 @@ def fields_as_text(record: Column | str) -> Column:
 
     Strings give their unescaped text, numbers and booleans their JSON text, nested values
     their JSON text, and ``null`` a NULL value under a present key.
+
+    The JSON reader prints a fractional number through a double, which turns 123456789.123 into
+    ``1.23456789123E8``; such values are written out in plain decimal digits again from the
+    exact decimal the variant parse keeps.
     """
     r = _col(record)
-    return F.when(is_object_text(r), F.from_json(r, "map<string,string>"))
+    texts = F.from_json(r, "map<string,string>")
+    values = F.from_json(r, "map<string,variant>")
+
+    def plain(key: Column, text: Column) -> Column:
+        exact = F.try_variant_get(F.try_element_at(values, key), "$", "string")
+        exact = F.when(exact.contains("."), exact).otherwise(F.concat(exact, F.lit(".0")))
+        is_decimal = F.schema_of_variant(F.try_element_at(values, key)).startswith("DECIMAL")
+        return F.when(text.rlike("^-?[0-9.]+E-?[0-9]+$") & is_decimal, exact).otherwise(text)
+
+    fixed = F.when(F.exists(F.map_values(texts), lambda v: v.rlike("^-?[0-9.]+E-?[0-9]+$")),
+                   F.transform_values(texts, plain)).otherwise(texts)
+    return F.when(is_object_text(r), fixed)
 
 
 def fields_as_variants(record: Column | str) -> Column:

@@ -62,8 +62,9 @@ def test_load_counts_balance(spark, tables_dir):
     assert dropped.where(F.size("null_fields") == 0).count() == 0
 
 
-def test_parsed_records_match_a_plain_json_parse(spark, tables_dir):
-    records, _, _ = ingest._inputs(spark, tables_dir)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_parsed_records_match_a_plain_json_parse(spark, tables_root, scale):
+    records, _, _ = ingest._inputs(spark, f"{tables_root}/{scale}")
     got = {(r["batch_id"], r["row_no"]): r["fields"]
            for r in ingest.parsed_records(records).collect()}
     for r in records.collect():
@@ -82,7 +83,9 @@ def test_parsed_records_match_a_plain_json_parse(spark, tables_dir):
             elif isinstance(value, bool):
                 assert fields[key] == ("true" if value else "false")
             elif isinstance(value, (int, float)):
-                assert float(fields[key]) == float(value)
+                assert fields[key] == json.dumps(value)
+            else:
+                assert json.loads(fields[key]) == value
 
 
 def test_unrestorable_and_catalogue_agree(spark, tables_dir):
