@@ -241,8 +241,10 @@ def conformed(checked: DataFrame, registry: dict[str, T.StructType], table: str)
 
 def parsed_records(records: DataFrame) -> DataFrame:
     """batch_id, row_no and each record's top-level fields as text (NULL if not an object)."""
-    return spread(records).select("batch_id", "row_no",
-                                  rec.fields_as_text("record").alias("fields"))
+    texts = evaluate_once(spread(records).select(
+        "batch_id", "row_no", "record", rec.fields_as_text("record").alias("__texts")))
+    return texts.select("batch_id", "row_no",
+                        rec.plain_numbers("__texts", "record").alias("fields"))
 
 
 def timestamp_parses(records: DataFrame, batches: DataFrame, table: str = "hired_employees",

@@ -29,25 +29,35 @@ def fields_as_text(record: Column | str) -> Column:
     """``map<string,string>`` of a JSON object's top-level keys; NULL if not a JSON object.
 
     Strings give their unescaped text, numbers and booleans their JSON text, nested values
-    their JSON text, and ``null`` a NULL value under a present key.
-
-    The JSON reader prints a fractional number through a double, which turns 123456789.123 into
-    ``1.23456789123E8``; such values are written out in plain decimal digits again from the
-    exact decimal the variant parse keeps.
+    their JSON text, and ``null`` a NULL value under a present key. Large fractional numbers
+    may come out in the reader's exponent form; see :func:`plain_numbers`.
     """
     r = _col(record)
-    texts = F.from_json(r, "map<string,string>")
+    return F.when(is_object_text(r), F.from_json(r, "map<string,string>"))
+
+
+# A number the JSON reader printed through a double in exponent form, such as 1.23456789123E8.
+_EXPONENT_FORM = "^-?[0-9.]+E-?[0-9]+$"
+
+
+def plain_numbers(texts: Column | str, record: Column | str) -> Column:
+    """``texts`` (from :func:`fields_as_text`) with exponent-form numbers in plain digits.
+
+    The exact digits come from a variant parse of ``record``, which keeps decimals exactly; it
+    runs only for the rare rows that hold such a number.
+    """
+    t, r = _col(texts), _col(record)
     values = F.from_json(r, "map<string,variant>")
 
     def plain(key: Column, text: Column) -> Column:
-        exact = F.try_variant_get(F.try_element_at(values, key), "$", "string")
+        value = F.try_element_at(values, key)
+        exact = F.try_variant_get(value, "$", "string")
         exact = F.when(exact.contains("."), exact).otherwise(F.concat(exact, F.lit(".0")))
-        is_decimal = F.schema_of_variant(F.try_element_at(values, key)).startswith("DECIMAL")
-        return F.when(text.rlike("^-?[0-9.]+E-?[0-9]+$") & is_decimal, exact).otherwise(text)
+        is_decimal = F.schema_of_variant(value).startswith("DECIMAL")
+        return F.when(text.rlike(_EXPONENT_FORM) & is_decimal, exact).otherwise(text)
 
-    fixed = F.when(F.exists(F.map_values(texts), lambda v: v.rlike("^-?[0-9.]+E-?[0-9]+$")),
-                   F.transform_values(texts, plain)).otherwise(texts)
-    return F.when(is_object_text(r), fixed)
+    needs_fix = F.exists(F.map_values(t), lambda v: v.rlike(_EXPONENT_FORM))
+    return F.when(needs_fix, F.transform_values(t, plain)).otherwise(t)
 
 
 def fields_as_variants(record: Column | str) -> Column:
