@@ -19,11 +19,6 @@ def count_by(df: DataFrame, keys: list[str], out: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def sum_by(df: DataFrame, keys: list[str], value: str, out: str | None = None) -> DataFrame:
-    """Sum of ``value`` per key combination, as a 64-bit integer."""
-    return df.groupBy(*keys).agg(F.sum(value).cast(T.LongType()).alias(out or value))
-
-
 def with_group_mean(df: DataFrame, measure: str, partition: list[str] | None = None,
                     out: str = "mean") -> DataFrame:
     """Adds the mean of ``measure`` over each partition (over all rows if none).

@@ -48,18 +48,3 @@ def list_tree(spark: SparkSession, root: str) -> list[tuple[str, bool, int, int]
             else:
                 out.append((rel, False, int(status.getLen()), int(status.getModificationTime())))
     return out
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs_and_path(spark, path)
-    fs.mkdirs(jpath)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file (used for markers); fails if it exists."""
-    fs, jpath = _fs_and_path(spark, path)
-    stream = fs.create(jpath, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()

@@ -66,11 +66,6 @@ def fields_as_variants(record: Column | str) -> Column:
     return F.when(is_object_text(r), F.from_json(r, "map<string,variant>"))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID, ..."""
-    return F.schema_of_variant(value)
-
-
 def value_text(value: Column) -> Column:
     """A variant as text: a string's content, otherwise its JSON text."""
     return F.try_variant_get(value, "$", "string")

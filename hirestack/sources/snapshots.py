@@ -70,10 +70,6 @@ class SnapshotStore:
         rows = int(observation.get["rows"])
         return {"table_name": table, "snapshot_id": snapshot_id, "path": path, "rows": rows}
 
-    def is_complete(self, table: str, snapshot_id: str) -> bool:
-        path = self.path(table, snapshot_id)
-        return hadoop.exists(self.spark, f"{path}/_SUCCESS")
-
     def read(self, table: str, snapshot_id: str) -> DataFrame:
         """The rows of one exact, complete snapshot."""
         path = self.path(table, snapshot_id)
