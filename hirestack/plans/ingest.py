@@ -250,8 +250,8 @@ def parsed_records(records: DataFrame) -> DataFrame:
 def timestamp_parses(records: DataFrame, batches: DataFrame, table: str = "hired_employees",
                      field: str = "datetime") -> DataFrame:
     """The strict ingest parse and the lenient CSV parse of one field, side by side."""
-    rows = spread(records).join(batches.where(F.col("table_name") == F.lit(table)).select("batch_id"),
-                        "batch_id", "left_semi")
+    table_batches = batches.where(F.col("table_name") == F.lit(table)).select("batch_id")
+    rows = spread(records).join(table_batches, "batch_id", "left_semi")
     values = rec.fields_as_variants("record")
     with_value = evaluate_once(rows.select("batch_id", "row_no",
                                            F.try_element_at(values, F.lit(field)).alias("__v")))
@@ -373,6 +373,9 @@ def run_ingest_batches(spark: SparkSession, tables_dir: str,
 
 
 def run_ingest_appended_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed rows that ingest appends to ``table``: records of its admitted batches, from the
+    Parquet tables in ``tables_dir``.
+    """
     checked, batches, registry = _checked(spark, tables_dir)
     verdicts = batch_verdicts(checked, batches, registry)
     return admitted_rows(checked, verdicts, registry, "hired_employees")
@@ -391,58 +394,91 @@ def run_ingest_rejects(spark: SparkSession, tables_dir: str,
 
 
 def run_late_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches submitted earlier than some batch with a lower id (late arrivals), from the Parquet
+    tables in ``tables_dir``.
+    """
     _, batches, _ = _inputs(spark, tables_dir)
     return late_batches(batches)
 
 
 def run_retry_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches that repeat the table and records of an earlier batch (lower batch_id), from the
+    Parquet tables in ``tables_dir``.
+    """
     records, batches, _ = _inputs(spark, tables_dir)
     return retry_batches(records, batches)
 
 
 def run_batch_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per batch: table_name, records, invalid_records, admitted (and submitted_at), from
+    the Parquet tables in ``tables_dir``.
+    """
     checked, batches, registry = _checked(spark, tables_dir)
     return batch_verdicts(checked, batches, registry).select(
         "batch_id", "table_name", "records", "invalid_records", "admitted")
 
 
 def run_reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch-level checks only (no record is parsed): table_name, records, registered, size_ok,
+    from the Parquet tables in ``tables_dir``.
+    """
     records, batches, registry = _inputs(spark, tables_dir)
     checked = checked_records(records, batches, registry)
     return reject_reason_counts(rejects(checked, batch_sizes(records, batches, registry)))
 
 
 def run_ingest_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per batch: table_name, records, invalid_records, admitted (and submitted_at), from
+    the Parquet tables in ``tables_dir``.
+    """
     checked, batches, registry = _checked(spark, tables_dir)
     return daily_summary(batch_verdicts(checked, batches, registry))
 
 
 def run_missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(batch_id, row_no, table_name, field) for every violation with ``reason``, from the Parquet
+    tables in ``tables_dir``.
+    """
     checked, _, _ = _checked(spark, tables_dir)
     return field_findings(checked, "missing_field")
 
 
 def run_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(batch_id, row_no, table_name, field) for every violation with ``reason``, from the Parquet
+    tables in ``tables_dir``.
+    """
     checked, _, _ = _checked(spark, tables_dir)
     return field_findings(checked, "null_value")
 
 
 def run_conform_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of ``table`` that are JSON objects, admitted or not, typed to its columns, from the
+    Parquet tables in ``tables_dir``.
+    """
     checked, _, registry = _checked(spark, tables_dir)
     return conformed(checked, registry, "hired_employees")
 
 
 def run_conform_absent_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of ``table`` that are JSON objects, admitted or not, typed to its columns, from the
+    Parquet tables in ``tables_dir``.
+    """
     checked, _, registry = _checked(spark, tables_dir)
     return conformed(checked, registry, "salary_bands")
 
 
 def run_parse_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """batch_id, row_no and each record's top-level fields as text (NULL if not an object), from
+    the Parquet tables in ``tables_dir``.
+    """
     records, _, _ = _inputs(spark, tables_dir)
     return parsed_records(records)
 
 
 def run_parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strict ingest parse and the lenient CSV parse of one field, side by side, from the
+    Parquet tables in ``tables_dir``.
+    """
     records, batches, _ = _inputs(spark, tables_dir)
     return timestamp_parses(records, batches)
 

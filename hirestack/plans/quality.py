@@ -112,29 +112,47 @@ def star_null_counts(hires: DataFrame, departments: DataFrame, jobs: DataFrame)
 
 
 def run_orphan_hires(spark: SparkSession, tables_dir: str):
+    """Stored hires whose department or job key is NULL or matches no dimension row, from the
+    Parquet tables in ``tables_dir``.
+    """
     return orphan_hires(*star_tables(spark, tables_dir))
 
 
 def run_duplicate_hire_ids(spark: SparkSession, tables_dir: str):
+    """Hire ids held by two or more stored rows: rows, and distinct_rows (1 = exact copies), from
+    the Parquet tables in ``tables_dir``.
+    """
     hires, _, _ = star_tables(spark, tables_dir)
     return duplicate_hire_ids(hires)
 
 
 def run_duplicate_dimension_ids(spark: SparkSession, tables_dir: str):
+    """Dimension ids stored in two or more rows, with the distinct names they carry (sorted), from
+    the Parquet tables in ``tables_dir``.
+    """
     _, departments, jobs = star_tables(spark, tables_dir)
     return duplicate_dimension_ids(departments, jobs)
 
 
 def run_name_collisions(spark: SparkSession, tables_dir: str):
+    """Names (exact text) held by two or more distinct ids, with those ids sorted, from the Parquet
+    tables in ``tables_dir``.
+    """
     _, departments, jobs = star_tables(spark, tables_dir)
     return name_collisions(departments, jobs)
 
 
 def run_star_null_counts(spark: SparkSession, tables_dir: str):
+    """Rows and NULLs per column of the three star tables (empty strings are not NULL), from the
+    Parquet tables in ``tables_dir``.
+    """
     return star_null_counts(*star_tables(spark, tables_dir))
 
 
 def run_hire_name_issues(spark: SparkSession, tables_dir: str):
+    """Stored hires whose name needs attention, with every issue found, in one map-only pass, from
+    the Parquet tables in ``tables_dir``.
+    """
     hires, _, _ = star_tables(spark, tables_dir)
     return hire_name_issues(hires)
 

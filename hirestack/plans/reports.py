@@ -311,86 +311,140 @@ def report_reconciliation(hires: DataFrame, departments: DataFrame, jobs: DataFr
 
 
 def run_hires_in_year(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR):
+    """Stored hires whose datetime falls in ``year`` (UTC), all columns, repeats kept, from the
+    Parquet tables in ``tables_dir``.
+    """
     hires, _, _ = star_tables(spark, tables_dir)
     return hires_in_year(hires, year)
 
 
 def run_hire_calendar(spark: SparkSession, tables_dir: str):
+    """id, datetime and the UTC calendar year and quarter of every stored hire, from the Parquet
+    tables in ``tables_dir``.
+    """
     hires, _, _ = star_tables(spark, tables_dir)
     return hire_calendar(hires)
 
 
 def run_hires_with_department(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR):
+    """Hires of ``year`` with their department name; unmatched department ids drop out, from the
+    Parquet tables in ``tables_dir``.
+    """
     hires, departments, _ = star_tables(spark, tables_dir)
     return hires_with_department(hires, departments, year)
 
 
 def run_hires_star_join(spark: SparkSession, tables_dir: str):
+    """Every hire joined to its department and job (all years): the reports' source rows, from the
+    Parquet tables in ``tables_dir``.
+    """
     return hires_star_join(*star_tables(spark, tables_dir))
 
 
 def run_count_by_keys(spark: SparkSession, tables_dir: str):
+    """Stored rows per (department_id, job_id) pair, all years; orphan ids included, from the
+    Parquet tables in ``tables_dir``.
+    """
     hires, _, _ = star_tables(spark, tables_dir)
     return count_by_keys(hires)
 
 
 def run_mean_group_count(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR):
+    """One row: the year, the number of hiring department groups and their mean count, from the
+    Parquet tables in ``tables_dir``.
+    """
     hires, departments, _ = star_tables(spark, tables_dir)
     return mean_group_count(hires, departments, year)
 
 
 def run_jobs_above_average(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR):
+    """Job (id, title) groups hired strictly more often than the year's mean per hired job, from
+    the Parquet tables in ``tables_dir``.
+    """
     hires, _, jobs = star_tables(spark, tables_dir)
     return jobs_above_average(hires, jobs, year)
 
 
 def run_stack_offsets_by_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR):
+    """Per quarter and job title: hires and the hires of the titles sorting before it, from the
+    Parquet tables in ``tables_dir``.
+    """
     return stack_offsets_by_job(*star_tables(spark, tables_dir), year)
 
 
 def run_department_share_of_total(spark: SparkSession, tables_dir: str,
                                   year: int = DEFAULT_YEAR):
+    """Each hiring department's share of all of a year's department-joined hires, from the Parquet
+    tables in ``tables_dir``.
+    """
     hires, departments, _ = star_tables(spark, tables_dir)
     return department_share_of_total(hires, departments, year)
 
 
 def run_hiring_quarterly(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR):
+    """A year's hires per department name, job title and quarter, ordered by those keys, from the
+    Parquet tables in ``tables_dir``.
+    """
     return hiring_quarterly(*star_tables(spark, tables_dir), year)
 
 
 def run_departments_above_average(spark: SparkSession, tables_dir: str,
                                   year: int = DEFAULT_YEAR):
+    """Departments that hired strictly more than the year's mean per hiring department, from the
+    Parquet tables in ``tables_dir``.
+    """
     hires, departments, _ = star_tables(spark, tables_dir)
     return departments_above_average(hires, departments, year)
 
 
 def run_hiring_stacked(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR):
+    """Stacked-bar data: hires per quarter and department on a dense grid, and each base, from the
+    Parquet tables in ``tables_dir``.
+    """
     return hiring_stacked(*star_tables(spark, tables_dir), year)
 
 
 def run_hiring_pivot(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR):
+    """Quarter x department matrix of the quarterly counts; empty cells are 0, from the Parquet
+    tables in ``tables_dir``.
+    """
     return hiring_pivot(*star_tables(spark, tables_dir), year)
 
 
 def run_department_shares(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR):
+    """Pie data: each above-average department's share of the above-average hires, from the Parquet
+    tables in ``tables_dir``.
+    """
     hires, departments, _ = star_tables(spark, tables_dir)
     return department_shares(hires, departments, year)
 
 
 def run_hiring_quarterly_all_years(spark: SparkSession, tables_dir: str):
+    """Quarterly groups for every calendar year with a joined hire; year is part of the key, from
+    the Parquet tables in ``tables_dir``.
+    """
     return hiring_quarterly_all_years(*star_tables(spark, tables_dir))
 
 
 def run_departments_above_average_all_years(spark: SparkSession, tables_dir: str):
+    """Above-mean departments for every year with a joined hire, each year with its own mean, from
+    the Parquet tables in ``tables_dir``.
+    """
     hires, departments, _ = star_tables(spark, tables_dir)
     return departments_above_average_all_years(hires, departments)
 
 
 def run_hires_by_department_year(spark: SparkSession, tables_dir: str):
+    """Hires per department id, name and calendar year (non-null datetimes only), from the Parquet
+    tables in ``tables_dir``.
+    """
     hires, departments, _ = star_tables(spark, tables_dir)
     return hires_by_department_year(hires, departments)
 
 
 def run_report_reconciliation(spark: SparkSession, tables_dir: str):
+    """Per year: stored hires, the two reports' totals and hires with unknown keys, from the
+    Parquet tables in ``tables_dir``.
+    """
     return report_reconciliation(*star_tables(spark, tables_dir))
 
