@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from hirestack.llm.common import read_table, text_or_empty
 
 WINDOW = 50
-ANCHOR = 16
-CHUNK_BYTES = 1 << 22    # of text that is cut into runs at a time; under 2 ** 24
-BUCKET_BYTES = 1 << 22   # of text per bucket, about
-BATCH_WINDOWS = 1 << 20  # that make a level of their own
+ANCHOR = 8
+CHUNK_BYTES = 1 << 21    # of text that is cut into runs at a time; under 2 ** 23
+BUCKET_BYTES = 1 << 21   # of text per bucket, about
+BATCH_WINDOWS = 1 << 19  # that make a level of their own
 OFFSETS = 64             # windows of a run are numbered below this
+LENGTHS = 128            # runs are shorter than this many bytes
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 Level = tuple[np.ndarray, np.ndarray, np.ndarray]  # hash, document and place of each window
@@ -57,7 +58,7 @@ def _window_hashes(eights: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _runs(eights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """First window, last window and anchor hash of every run of the texts [starts, ends)."""
     n = int(ends[-1])
-    hashes = _mixed(eights[:n] ^ _mixed(eights[8:n + 8]))
+    hashes = _mixed(eights[:n])
     least = (hashes & ~np.uint64(0xFFFFFF)) | np.arange(n, dtype=np.uint64)
     width, anchors = 1, WINDOW - ANCHOR + 1
     while width < anchors:  # minima of ever wider stretches
@@ -76,6 +77,17 @@ def _runs(eights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return first[own], last[own], hashes[owner[first[own]]]
 
 
+def _packed(numbers: np.ndarray, packer: zstandard.ZstdCompressor) -> bytes:
+    """Numbers as compressed differences, byte by byte: those of neighbours are mostly small."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    return packer.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(packed: pa.Scalar, unpacker: zstandard.ZstdDecompressor) -> np.ndarray:
+    octets = np.frombuffer(unpacker.decompress(packed.as_buffer()), np.uint8)
+    return np.cumsum(np.ascontiguousarray(octets.reshape(8, -1).T).view(np.int64).ravel())
+
+
 def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The stretches of ``data`` one after the other."""
     shift = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
@@ -129,17 +141,21 @@ def _cut_runs(buckets: int):
             order = np.lexsort([doc, content, bucket])
             bucket, content, doc, at, length, first = (x[order] for x in (bucket, content, doc, at, length, first))
             new = np.r_[True, (content[1:] != content[:-1]) | (bucket[1:] != bucket[:-1])]
-            which = np.cumsum(new) - 1
             heads = np.flatnonzero(new)
+            which = np.cumsum(new) - 1
             held = doc == doc[heads][which]
-            names, edges = np.unique(bucket, return_index=True)
-            for name, a, b in zip(names.tolist(), edges.tolist(), [*edges[1:].tolist(), len(bucket)]):
-                own = heads[np.searchsorted(heads, a):np.searchsorted(heads, b)]
-                stay, go = a + np.flatnonzero(held[a:b]), a + np.flatnonzero(~held[a:b])
-                columns = [packer.compress(_gather(data, first[own], length[own]).tobytes()),
-                           length[own].astype(np.uint8).tobytes(), doc[own].tobytes(),
-                           (which[stay] - which[a]).astype(np.uint32).tobytes(), at[stay].tobytes(),
-                           doc[go].tobytes(), at[go].tobytes(), length[go].astype(np.uint8).tobytes()]
+            # Number the texts by bucket and, in it, by place: neighbours are packed together.
+            by_place = np.lexsort([first[heads], bucket[heads]])
+            heads, number = heads[by_place], np.argsort(by_place)[which]
+            stay, go = (np.flatnonzero(x) for x in (held, ~held))
+            stay = stay[np.argsort(number[stay], kind="stable")]
+            names = np.unique(bucket)
+            edges = [np.searchsorted(bucket[x], np.r_[names, buckets]).tolist() for x in (heads, stay, go)]
+            for i, name in enumerate(names.tolist()):
+                own, here, gone = (x[e[i]:e[i + 1]] for x, e in zip((heads, stay, go), edges))
+                columns = [packer.compress(_gather(data, first[own], length[own]).tobytes()), *(
+                    _packed(x, packer) for x in (length[own], doc[own], number[here] - edges[0][i], at[here],
+                                                 doc[gone], at[gone], length[gone]))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name], pa.int32())] + [pa.array([c], pa.binary()) for c in columns],
                     [field.split()[0] for field in RUNS.split(", ")])
@@ -187,23 +203,24 @@ class LevelFamily:
 
 
 def _compare_bucket(table: pa.Table) -> pa.Table:
-    """Stretches (doc_id, start, stop) of one bucket's runs that smaller documents have."""
-    def column(name: str, dtype: type) -> list[np.ndarray]:
-        return [np.frombuffer(x.as_buffer(), dtype) for x in table[name]]
+    """Stretches of one bucket's runs that smaller documents have, as (doc_id, span)."""
+    unpacker = zstandard.ZstdDecompressor()
 
-    family, unpacker, waiting, n_runs = LevelFamily(), zstandard.ZstdDecompressor(), [], 0
+    def column(name: str) -> list[np.ndarray]:
+        return [_unpacked(x, unpacker) for x in table[name]]
+
+    all_docs = column("docs")
+    family, waiting, n_runs = LevelFamily(), [], 0
     held, n_waiting = [], 0
-    for packed, lengths, docs, which in zip(table["texts"], column("lengths", np.uint8),
-                                            column("docs", np.int64), column("held", np.uint32)):
+    for packed, lengths, docs, which in zip(table["texts"], column("lengths"), all_docs, column("held")):
         data = np.frombuffer(unpacker.decompress(packed.as_buffer()) + bytes(8), np.uint8)
-        lengths = lengths.astype(np.int64)
         windows = lengths - WINDOW + 1
         begins = np.cumsum(lengths) - lengths
         offset = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
         hashes = _window_hashes(_eights(data), np.repeat(begins, windows) + offset)
         run = np.repeat(np.arange(n_runs, n_runs + len(lengths)), windows)
         waiting.append((hashes, np.repeat(docs, windows), run * OFFSETS + offset))
-        held.append(which.astype(np.int64) + n_runs)
+        held.append(which + n_runs)
         n_runs, n_waiting = n_runs + len(lengths), n_waiting + len(hashes)
         if n_waiting >= BATCH_WINDOWS:
             family.add(tuple(map(np.concatenate, zip(*waiting))))
@@ -214,32 +231,30 @@ def _compare_bucket(table: pa.Table) -> pa.Table:
     # Neighbouring windows of a run make one stretch, once for each place where the run stands.
     breaks = np.flatnonzero(np.r_[True, np.diff(lost) != 1]) if len(lost) else np.empty(0, np.int64)
     from_, to = lost[breaks], lost[np.r_[breaks[1:], len(lost)] - 1] if len(lost) else lost
-    held, held_at = np.concatenate(held), np.concatenate(column("held_at", np.int64))
+    held, held_at = np.concatenate(held), np.concatenate(column("held_at"))
     order = np.argsort(held, kind="stable")
     held, held_at = held[order], held_at[order]
     low, high = (np.searchsorted(held, from_ // OFFSETS, side=s) for s in ("left", "right"))
     each = high - low
     place = held_at[np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum())]
-    all_docs = np.concatenate(column("docs", np.int64))
     starts = place + np.repeat(from_ % OFFSETS, each)
-    stops = place + np.repeat(to % OFFSETS, each) + WINDOW
-    lost_at = np.concatenate(column("lost_at", np.int64))
-    return pa.table({
-        "doc_id": np.concatenate([np.repeat(all_docs[from_ // OFFSETS], each), *column("lost_docs", np.int64)]),
-        "start": np.concatenate([starts, lost_at]),
-        "stop": np.concatenate([stops, lost_at + np.concatenate(column("lost_lengths", np.uint8))])})
+    lengths = np.repeat(to - from_ + WINDOW, each)
+    spans = np.concatenate([starts * LENGTHS + lengths, *(
+        at * LENGTHS + length for at, length in zip(column("lost_at"), column("lost_lengths")))])
+    docs = np.repeat(np.concatenate(all_docs)[from_ // OFFSETS], each)
+    return pa.table({"doc_id": np.concatenate([docs, *column("lost_docs")]), "span": spans})
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, start, stop): stretches in bytes that documents with smaller ids have as well.
+    """(doc_id, span): stretches in bytes that documents with smaller ids have as well.
 
-    Stretches may overlap. Ids are integers; a null id counts as the largest.
+    ``span`` is the start times ``LENGTHS`` plus the length. Stretches may overlap. Ids are integers; a null id counts as the largest.
     """
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(2 ** 63 - 1)).alias("doc_id"),
                         text_or_empty(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return (texts.mapInArrow(_cut_runs(1 + size // BUCKET_BYTES), RUNS).groupBy("bucket")
-            .applyInArrow(_compare_bucket, "doc_id long, start long, stop long"))
+            .applyInArrow(_compare_bucket, "doc_id long, span long"))
 
 
 def without_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -250,10 +265,10 @@ def without_passages(docs: DataFrame, id_column: str = "doc_id", text_column: st
     get equal results. An empty input gives an empty result. Further columns are ignored.
     """
     spans = repeated_passages(docs, id_column, text_column).groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+        F.collect_list("span").alias("spans"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(1)
+        packer = zstandard.ZstdCompressor(3)
         for batch in batches:  # texts are shuffled once more, so they travel compressed
             packed = [packer.compress(text.as_py().encode("utf-8", "surrogatepass")) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(packed, pa.binary())], ["id", "packed"])
@@ -262,13 +277,13 @@ def without_passages(docs: DataFrame, id_column: str = "doc_id", text_column: st
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             rows = []
-            for packed, starts, stops in zip(batch["packed"], batch["starts"], batch["stops"]):
+            for packed, spans in zip(batch["packed"], batch["spans"]):
                 text = unpacker.decompress(packed.as_buffer()) if packed.as_buffer().size else b""
                 kept, n_spans, at = text, 0, 0
-                if starts.is_valid:
-                    begins, ends = (x.values.to_numpy() for x in (starts, stops))
-                    order = np.argsort(begins, kind="stable")
-                    begins, ends = begins[order], np.maximum.accumulate(ends[order])
+                if spans.is_valid:
+                    own = np.sort(spans.values.to_numpy())
+                    begins = own // LENGTHS
+                    ends = np.maximum.accumulate(begins + own % LENGTHS)
                     apart = np.flatnonzero(begins[1:] > ends[:-1])
                     parts = []
                     for a, b in zip(begins[np.r_[0, apart + 1]].tolist(), ends[np.r_[apart, len(ends) - 1]].tolist()):
@@ -283,7 +298,7 @@ def without_passages(docs: DataFrame, id_column: str = "doc_id", text_column: st
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text"))
     return (texts.mapInArrow(pack, "id long, packed binary")
             .join(spans, F.coalesce("id", F.lit(2 ** 63 - 1)) == F.col("doc_id"), "left")
-            .select("id", "packed", "starts", "stops")
+            .select("id", "packed", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
 
 
