@@ -96,9 +96,9 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id",
     Rows with a null id stay only if no other row has their text.
     """
     dropped = (copy_groups(docs, id_column, text_column).where(~F.col("kept"))
-               .select(F.col("doc_id").alias("__dropped"), "text_sha256"))
+               .select(F.col("doc_id").alias("__dropped"), F.col("text_sha256").alias("__digest")))
     digest = F.sha2(lower_ascii(text_or_empty(text_column)).cast("binary"), 256)
-    same = F.col(id_column).eqNullSafe(F.col("__dropped")) & (digest == F.col("text_sha256"))
+    same = F.col(id_column).eqNullSafe(F.col("__dropped")) & (digest == F.col("__digest"))
     return docs.join(dropped, same, "left_anti")
 
 

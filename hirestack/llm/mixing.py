@@ -49,7 +49,7 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIG
 def split_quotas(quotas: np.ndarray, shards: int, seed: int = SEED) -> np.ndarray:
     """How many of each source's blocks (rows) go to each shard (columns); rows sum to quotas."""
     result = np.zeros((len(quotas), shards), np.int64)
-    open_nodes = [(0, shards, quotas)]
+    open_nodes = [(0, shards, quotas)] if len(quotas) else []
     while open_nodes:
         first, end, own = open_nodes.pop()
         if end - first == 1:

@@ -122,8 +122,8 @@ def fit(docs: DataFrame, positives: DataFrame, unlabelled: DataFrame, id_column:
             yield pa.RecordBatch.from_arrays([batch["good"], pa.array(rows, pa.binary())], ["good", "features"])
 
     chosen = F.broadcast(sample(positives, True).unionByName(sample(unlabelled, False)))
-    rows = (docs.join(chosen, F.col(id_column) == F.col("of"))
-            .select("good", text_or_empty(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
+    rows = (texts.join(chosen, F.col("doc_id") == F.col("of")).select("good", "text")
             .mapInArrow(measure, "good boolean, features binary").collect())
     rows.sort(key=lambda r: (r["good"], zlib.crc32(r["features"]), bytes(r["features"])))
     sets = [np.array([np.frombuffer(r["features"], np.float32) for r in rows if r["good"] == good],
