@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A snapshot id is a UTC instant written yyyyMMdd'T'HHmmss'Z', for example 20210203T040506Z.
-SNAPSHOT_ID_PATTERN = r"^[0-9]{8}T[0-9]{6}Z$"
+SNAPSHOT_ID_PATTERN = r"[0-9]{8}T[0-9]{6}Z"
 SNAPSHOT_ID_FORMAT = "%Y%m%dT%H%M%SZ"
 
 
@@ -41,7 +41,7 @@ def snapshot_id_for(clock: datetime) -> str:
 
 def is_snapshot_id(text: str) -> bool:
     """True if ``text`` has exactly the snapshot-id form and names a real time."""
-    if not re.fullmatch(SNAPSHOT_ID_PATTERN[1:-1], text or ""):
+    if not re.fullmatch(SNAPSHOT_ID_PATTERN, text or ""):
         return False
     try:
         datetime.strptime(text, SNAPSHOT_ID_FORMAT)
@@ -56,4 +56,4 @@ def snapshot_instant(snapshot_id: Column | str) -> Column:
     iso = F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"),
                    F.substring(s, 7, 2), F.lit("T"), F.substring(s, 10, 2), F.lit(":"),
                    F.substring(s, 12, 2), F.lit(":"), F.substring(s, 14, 2), F.lit("Z"))
-    return F.when(s.rlike(SNAPSHOT_ID_PATTERN), iso.try_cast(T.TimestampType()))
+    return F.when(s.rlike(rf"^{SNAPSHOT_ID_PATTERN}\z"), iso.try_cast(T.TimestampType()))

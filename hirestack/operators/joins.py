@@ -1,8 +1,7 @@
 """Fact-to-dimension joins.
 
-A dimension side is broadcast only after a bounded row count proves it small
-(``limit(n + 1).count()`` reads at most n + 1 rows); beyond the bound the join is left to the
-planner, which shuffles both sides and lets adaptive execution re-plan or split skewed keys.
+Spark picks the join: it broadcasts a side that its own size statistics show to be small, and
+otherwise shuffles both sides and splits skewed keys at run time.
 """
 
 from __future__ import annotations
@@ -10,31 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is broadcast to every task (rows of a few narrow columns).
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def join_dimension(fact: DataFrame, dimension: DataFrame, fact_key: str, dim_key: str = "id",
-                   how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   how: str = "inner") -> DataFrame:
     """Join ``fact.fact_key = dimension.dim_key``; the dimension's key column is dropped.
 
     An inner join drops facts whose key is null or unmatched; a dimension key present twice
     yields the fact twice, as SQL does.
     """
     right = dimension.withColumnRenamed(dim_key, "__dim_key")
-    joined = fact.join(small_side(right, max_rows),
-                       F.col(fact_key) == F.col("__dim_key"), how)
-    return joined.drop("__dim_key")
+    return fact.join(right, F.col(fact_key) == F.col("__dim_key"), how).drop("__dim_key")
 
 
 def key_multiplicity(dimension: DataFrame, dim_key: str = "id",

@@ -20,8 +20,6 @@ which adaptive execution broadcasts when the verdicts are small or splits when a
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +27,6 @@ from pyspark.sql import types as T
 from hirestack.functions.calendar import utc_date
 from hirestack.functions.parsing import parse_ingest_timestamp, parse_lenient_timestamp
 from hirestack.operators.evaluation import evaluate_once
-from hirestack.operators.partitioning import spread
 from hirestack.session import new_work_path
 from hirestack.sources import records as rec
 from hirestack.sources.schemas import registry_from_table, schema_fields
@@ -44,14 +41,15 @@ def typed_column_name(index: int) -> str:
     return f"typed_{index}"
 
 
-_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+def _literal(name: str) -> str:
+    """A table or field name as a SQL string literal."""
+    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
-def _literal(name: str) -> str:
-    """A table or field name as a SQL string literal (names are plain identifiers)."""
-    if not _NAME.fullmatch(name):
-        raise ValueError(f"not a plain identifier: {name!r}")
-    return f"'{name}'"
+def _quoted(name: str) -> str:
+    """A field name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _violation_sql(condition: str, field: str | None, reason: str) -> str:
@@ -72,7 +70,7 @@ def checked_records(records: DataFrame, batches: DataFrame,
     column, so that building the plan costs a handful of calls whatever the schemas' width.
     """
     tables = list(registry)
-    with_table = spread(records).join(batches.select("batch_id", "table_name"), "batch_id",
+    with_table = records.join(batches.select("batch_id", "table_name"), "batch_id",
                                       "inner")
     registered = F.col("table_name").isin(tables) if tables else F.lit(False)
     parsed = with_table.select(
@@ -95,7 +93,7 @@ def checked_records(records: DataFrame, batches: DataFrame,
             key = _literal(field.name)
             present = f"map_contains_key(__values, {key})"
             is_null = f"({present} AND is_variant_null(try_element_at(__values, {key})))"
-            typed_value = f"{typed_column_name(index)}.`{field.name}`"
+            typed_value = f"{typed_column_name(index)}.{_quoted(field.name)}"
             if not field.nullable:
                 checks.append(_violation_sql(f"{is_table} AND NOT {present}", field.name,
                                              "missing_field"))
@@ -197,10 +195,9 @@ def rejects(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
     per_record = per_record.select("batch_id", "row_no", "table_name",
                                    F.col("v.field").alias("field"),
                                    F.col("v.reason").alias("reason"), "record")
-    reason = (F.when(~F.col("registered"), F.lit("unknown_table"))
-              .when(~F.col("size_ok"), F.lit("batch_size")))
-    per_batch = verdicts.select("batch_id", "table_name", reason.alias("reason")).where(
-        F.col("reason").isNotNull()).select(
+    reasons = F.array_compact(F.array(F.when(~F.col("registered"), F.lit("unknown_table")),
+                                      F.when(~F.col("size_ok"), F.lit("batch_size"))))
+    per_batch = verdicts.select("batch_id", "table_name", F.explode(reasons).alias("reason")).select(
         "batch_id", F.lit(None).cast(T.IntegerType()).alias("row_no"), "table_name",
         F.lit(None).cast(T.StringType()).alias("field"), "reason",
         F.lit(None).cast(T.StringType()).alias("record"))
@@ -241,7 +238,7 @@ def conformed(checked: DataFrame, registry: dict[str, T.StructType], table: str)
 
 def parsed_records(records: DataFrame) -> DataFrame:
     """batch_id, row_no and each record's top-level fields as text (NULL if not an object)."""
-    texts = evaluate_once(spread(records).select(
+    texts = evaluate_once(records.select(
         "batch_id", "row_no", "record", rec.fields_as_text("record").alias("__texts")))
     return texts.select("batch_id", "row_no",
                         rec.plain_numbers("__texts", "record").alias("fields"))
@@ -251,7 +248,7 @@ def timestamp_parses(records: DataFrame, batches: DataFrame, table: str = "hired
                      field: str = "datetime") -> DataFrame:
     """The strict ingest parse and the lenient CSV parse of one field, side by side."""
     table_batches = batches.where(F.col("table_name") == F.lit(table)).select("batch_id")
-    rows = spread(records).join(table_batches, "batch_id", "left_semi")
+    rows = records.join(table_batches, "batch_id", "left_semi")
     values = rec.fields_as_variants("record")
     with_value = evaluate_once(rows.select("batch_id", "row_no",
                                            F.try_element_at(values, F.lit(field)).alias("__v")))
@@ -372,11 +369,20 @@ def run_ingest_batches(spark: SparkSession, tables_dir: str,
     return store.read("ingest_verdicts")
 
 
+def _checked_of(spark: SparkSession, tables_dir: str, table: str):
+    """Checked records, batches and schema of one table; other tables' records are not parsed."""
+    records, batches, registry = _inputs(spark, tables_dir)
+    own = batches.where(F.col("table_name") == F.lit(table))
+    schema = {table: registry[table]}
+    return checked_records(records, own, schema), own, schema
+
+
 def run_ingest_appended_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed rows that ingest appends to ``table``: records of its admitted batches, from the
-    Parquet tables in ``tables_dir``.
-    """
-    checked, batches, registry = _checked(spark, tables_dir)
+    """The typed rows that ingest appends to hired_employees."""
+    checked, batches, registry = _checked_of(spark, tables_dir, "hired_employees")
+    path = new_work_path(spark, "checked")  # so that no record is parsed twice
+    checked.write.parquet(path)
+    checked = spark.read.schema(checked.schema).parquet(path)
     verdicts = batch_verdicts(checked, batches, registry)
     return admitted_rows(checked, verdicts, registry, "hired_employees")
 
@@ -394,91 +400,69 @@ def run_ingest_rejects(spark: SparkSession, tables_dir: str,
 
 
 def run_late_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batches submitted earlier than some batch with a lower id (late arrivals), from the Parquet
-    tables in ``tables_dir``.
-    """
+    """Batches that arrived late, with how late they were."""
     _, batches, _ = _inputs(spark, tables_dir)
     return late_batches(batches)
 
 
 def run_retry_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batches that repeat the table and records of an earlier batch (lower batch_id), from the
-    Parquet tables in ``tables_dir``.
-    """
+    """Batches sent again, with the batch they repeat."""
     records, batches, _ = _inputs(spark, tables_dir)
     return retry_batches(records, batches)
 
 
 def run_batch_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per batch: table_name, records, invalid_records, admitted (and submitted_at), from
-    the Parquet tables in ``tables_dir``.
-    """
+    """Whether each batch is admitted, with its number of records and of invalid ones."""
     checked, batches, registry = _checked(spark, tables_dir)
     return batch_verdicts(checked, batches, registry).select(
         "batch_id", "table_name", "records", "invalid_records", "admitted")
 
 
 def run_reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch-level checks only (no record is parsed): table_name, records, registered, size_ok,
-    from the Parquet tables in ``tables_dir``.
-    """
+    """How often each violation occurs, per table and field."""
     records, batches, registry = _inputs(spark, tables_dir)
     checked = checked_records(records, batches, registry)
     return reject_reason_counts(rejects(checked, batch_sizes(records, batches, registry)))
 
 
 def run_ingest_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per batch: table_name, records, invalid_records, admitted (and submitted_at), from
-    the Parquet tables in ``tables_dir``.
-    """
+    """Batches and appended records per day of submission and table."""
     checked, batches, registry = _checked(spark, tables_dir)
     return daily_summary(batch_verdicts(checked, batches, registry))
 
 
 def run_missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(batch_id, row_no, table_name, field) for every violation with ``reason``, from the Parquet
-    tables in ``tables_dir``.
-    """
+    """Records that lack a required field."""
     checked, _, _ = _checked(spark, tables_dir)
     return field_findings(checked, "missing_field")
 
 
 def run_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(batch_id, row_no, table_name, field) for every violation with ``reason``, from the Parquet
-    tables in ``tables_dir``.
-    """
+    """Records that hold null in a required field."""
     checked, _, _ = _checked(spark, tables_dir)
     return field_findings(checked, "null_value")
 
 
 def run_conform_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of ``table`` that are JSON objects, admitted or not, typed to its columns, from the
-    Parquet tables in ``tables_dir``.
-    """
-    checked, _, registry = _checked(spark, tables_dir)
+    """All hire records as typed rows, admitted or not."""
+    checked, _, registry = _checked_of(spark, tables_dir, "hired_employees")
     return conformed(checked, registry, "hired_employees")
 
 
 def run_conform_absent_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of ``table`` that are JSON objects, admitted or not, typed to its columns, from the
-    Parquet tables in ``tables_dir``.
-    """
-    checked, _, registry = _checked(spark, tables_dir)
+    """All salary band records as typed rows, with NULL for absent fields."""
+    checked, _, registry = _checked_of(spark, tables_dir, "salary_bands")
     return conformed(checked, registry, "salary_bands")
 
 
 def run_parse_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """batch_id, row_no and each record's top-level fields as text (NULL if not an object), from
-    the Parquet tables in ``tables_dir``.
-    """
+    """The top-level fields of every record as text."""
     records, _, _ = _inputs(spark, tables_dir)
     return parsed_records(records)
 
 
 def run_parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The strict ingest parse and the lenient CSV parse of one field, side by side, from the
-    Parquet tables in ``tables_dir``.
-    """
+    """Every hire time as the ingest and the CSV rules read it."""
     records, batches, _ = _inputs(spark, tables_dir)
     return timestamp_parses(records, batches)
 

@@ -102,7 +102,7 @@ all_rejects AS (
   WHERE NOT registered
   UNION ALL
   SELECT batch_id, NULL, table_name, NULL, 'batch_size', NULL FROM outcomes
-  WHERE registered AND NOT size_ok)
+  WHERE NOT size_ok)
 """
 
 HIRE_TYPED = (f"{_typed('id', INT_OF)} AS id, {_typed('name', STRING_OF)} AS name, "

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirestack.operators.aggregates import null_counts, union_all
-from hirestack.operators.joins import small_side
 from hirestack.plans.reports import star_tables
 
 
@@ -27,8 +26,8 @@ def orphan_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> D
     job_ids = (jobs.where(F.col("id").isNotNull()).select(F.col("id").alias("__j"))
                .distinct().withColumn("__job_found", F.lit(True)))
     flagged = (hires
-               .join(small_side(dept_ids), F.col("department_id") == F.col("__d"), "left")
-               .join(small_side(job_ids), F.col("job_id") == F.col("__j"), "left"))
+               .join(dept_ids, F.col("department_id") == F.col("__d"), "left")
+               .join(job_ids, F.col("job_id") == F.col("__j"), "left"))
     no_dept = F.col("__dept_found").isNull()
     no_job = F.col("__job_found").isNull()
     missing = (F.when(no_dept & no_job, "both").when(no_dept, "department")
@@ -40,11 +39,12 @@ def orphan_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> D
 def duplicate_hire_ids(hires: DataFrame) -> DataFrame:
     """Hire ids held by two or more stored rows: rows, and distinct_rows (1 = exact copies).
 
-    Exact copies are combined first (a partial aggregate per task), so the second grouping by
-    id sees one row per distinct stored row.
+    Ids are counted first, so whole rows are shuffled and compared only for ids held twice.
     """
     cols = hires.columns
-    distinct_rows = (hires.where(F.col("id").isNotNull())
+    repeated = (hires.where(F.col("id").isNotNull()).groupBy("id")
+                .agg(F.count(F.lit(1)).alias("__held")).where(F.col("__held") > 1))
+    distinct_rows = (hires.join(repeated, "id", "left_semi")
                      .groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")))
     per_id = distinct_rows.groupBy("id").agg(
         F.sum("__copies").cast(T.LongType()).alias("rows"),

@@ -161,13 +161,16 @@ def hiring_pivot(hires: DataFrame, departments: DataFrame, jobs: DataFrame,
     """Quarter x department matrix of the quarterly counts; empty cells are 0.
 
     Only quarters and (non-null) department names that occur appear, each sorted. The width
-    grows with the number of departments, so this suits dimensions of modest size.
+    grows with the number of departments, and Spark allows 10,000 columns;
+    :func:`hiring_stacked` gives the same numbers in long form without that limit.
     """
     groups = hiring_quarterly_groups(hires, departments, jobs, year).where(
         F.col("department").isNotNull())
     pivoted = groups.groupBy("quarter").pivot("department").agg(F.sum("count"))
-    value_cols = [c for c in pivoted.columns if c != "quarter"]
-    return pivoted.na.fill(0, subset=value_cols).orderBy("quarter")
+    # Names may hold dots or backticks, or differ only in case: address the columns by place.
+    places = [f"c{i}" for i in range(len(pivoted.columns))]
+    filled = pivoted.toDF(*places).na.fill(0, subset=places[1:]).orderBy(places[0])
+    return filled.toDF(*pivoted.columns)
 
 
 def stack_offsets_by_job(hires: DataFrame, departments: DataFrame, jobs: DataFrame,

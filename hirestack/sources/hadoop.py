@@ -26,6 +26,19 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
+    fs, from_path = _fs_and_path(spark, source)
+    _, to_path = _fs_and_path(spark, target)
+    if not fs.rename(from_path, to_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def list_tree(spark: SparkSession, root: str) -> list[tuple[str, bool, int, int]]:
     """Every folder and file below ``root``: (path relative to root, is_dir, length, mtime ms).
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 
 class JdbcStore:
-    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None,
-                 fetchsize: int = 10_000, batchsize: int = 10_000, num_partitions: int = 8):
+    def __init__(self, spark: SparkSession, url: str, num_partitions: int,
+                 properties: dict[str, str] | None = None,
+                 fetchsize: int = 10_000, batchsize: int = 10_000):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
@@ -33,10 +34,15 @@ class JdbcStore:
         return (self.spark.read.format("jdbc").option("url", self.url)
                 .option("fetchsize", self.fetchsize).options(**self.properties))
 
+    def bounds_query(self, table: str, column: str) -> str:
+        """The subquery for a column's bounds, quoted the way the address's database does."""
+        dialect = self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        name = dialect.quoteIdentifier(column)
+        return f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) bounds"
+
     def key_bounds(self, table: str, column: str) -> tuple[int, int] | None:
         """(min, max) of ``column``, computed by the database; None for an empty table."""
-        query = f'(SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table}) bounds'
-        row = self._reader().option("dbtable", query).load().first()
+        row = self._reader().option("dbtable", self.bounds_query(table, column)).load().first()
         if row is None or row["lo"] is None:
             return None
         return int(row["lo"]), int(row["hi"])

@@ -13,57 +13,63 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# Text that can hold exactly one JSON object: '{' ... '}' with optional surrounding blanks.
-OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# Only JSON proper: no single quotes, no NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_object_text(record: Column | str) -> Column:
-    return _col(record).rlike(OBJECT_SHAPE)
+def _object(record: Column, value_type: str) -> Column:
+    """The map that ``record`` holds, or NULL unless it is exactly one JSON object.
+
+    The text is parsed as the only element of an array: whatever follows the object is then a
+    second element or an error, where a parser for a single value would ignore it.
+    """
+    elements = F.from_json(F.concat(F.lit("["), record, F.lit("]")),
+                           f"array<map<string,{value_type}>>", STRICT)
+    alone = F.filter(F.array(elements), lambda found: F.size(found) == 1)
+    return F.get(F.get(alone, F.lit(0)), F.lit(0))
 
 
 def fields_as_text(record: Column | str) -> Column:
     """``map<string,string>`` of a JSON object's top-level keys; NULL if not a JSON object.
 
     Strings give their unescaped text, numbers and booleans their JSON text, nested values
-    their JSON text, and ``null`` a NULL value under a present key. Large fractional numbers
-    may come out in the reader's exponent form; see :func:`plain_numbers`.
+    their JSON text, and ``null`` a NULL value under a present key. Fractional numbers may have
+    lost digits; see :func:`plain_numbers`.
     """
-    r = _col(record)
-    return F.when(is_object_text(r), F.from_json(r, "map<string,string>"))
+    return _object(_col(record), "string")
 
 
-# A number the JSON reader printed through a double in exponent form, such as 1.23456789123E8.
-_EXPONENT_FORM = "^-?[0-9.]+E-?[0-9]+$"
+# What the JSON reader prints for a fractional number, which it holds as a double.
+_FRACTION = r"^-?[0-9]+[.][0-9]+(E-?[0-9]+)?\z"
 
 
 def plain_numbers(texts: Column | str, record: Column | str) -> Column:
-    """``texts`` (from :func:`fields_as_text`) with exponent-form numbers in plain digits.
+    """``texts`` (from :func:`fields_as_text`) with all digits of fractional numbers, in plain form.
 
     The exact digits come from a variant parse of ``record``, which keeps decimals exactly; it
     runs only for the rare rows that hold such a number.
     """
     t, r = _col(texts), _col(record)
-    values = F.from_json(r, "map<string,variant>")
+    values = _object(r, "variant")
 
     def plain(key: Column, text: Column) -> Column:
         value = F.try_element_at(values, key)
         exact = F.try_variant_get(value, "$", "string")
         exact = F.when(exact.contains("."), exact).otherwise(F.concat(exact, F.lit(".0")))
         is_decimal = F.schema_of_variant(value).startswith("DECIMAL")
-        return F.when(text.rlike(_EXPONENT_FORM) & is_decimal, exact).otherwise(text)
+        return F.when(text.rlike(_FRACTION) & is_decimal, exact).otherwise(text)
 
-    needs_fix = F.exists(F.map_values(t), lambda v: v.rlike(_EXPONENT_FORM))
+    needs_fix = F.exists(F.map_values(t), lambda v: v.rlike(_FRACTION))
     return F.when(needs_fix, F.transform_values(t, plain)).otherwise(t)
 
 
 def fields_as_variants(record: Column | str) -> Column:
     """``map<string,variant>`` of a JSON object's top-level keys; NULL if not a JSON object."""
-    r = _col(record)
-    return F.when(is_object_text(r), F.from_json(r, "map<string,variant>"))
+    return _object(_col(record), "variant")
 
 
 def value_text(value: Column) -> Column:
@@ -72,11 +78,11 @@ def value_text(value: Column) -> Column:
 
 
 # The same shapes as in hirestack.functions.parsing, written without backslashes so that they
-# can be embedded in SQL string literals unchanged.
-_INT_SHAPE = "^-?[0-9]+$"
-_TS_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_NUMBER_SHAPE = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# can be embedded in SQL string literals unchanged; (?!.) is the very end of the text.
+_INT_SHAPE = "(?s)^-?[0-9]+(?!.)"
+_TS_SHAPE = "(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?!.)"
+_NUMBER_SHAPE = "(?s)^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?(?!.)"
+_DATE_SHAPE = "(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(?!.)"
 
 
 def convert_sql(value: str, dtype: T.DataType) -> str:

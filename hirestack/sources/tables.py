@@ -107,13 +107,24 @@ class TableStore(ParquetTables):
     def replace(self, df: DataFrame, name: str) -> None:
         """Replace all rows, keeping the table's columns and types.
 
-        ``df`` must not be a lazy read of the table itself: it has to be stored elsewhere
-        (a snapshot, a staged copy), because Spark's overwrite removes the table's old files
-        before the new ones are written. Callers check everything that could fail first.
+        The new rows are written beside the table and take its place only when complete, so a
+        failed write leaves the table as it was. The old rows stay in the folder
+        ``<root>/.replaced``; delete them when they are no longer needed.
         """
-        if self.exists(name):
-            df = conform_to(df, self.schema(name))
-        df.write.mode("overwrite").parquet(self.path(name))
+        if not self.exists(name):
+            df.write.mode("errorifexists").parquet(self.path(name))
+            return
+        df = conform_to(df, self.schema(name))
+        run = uuid.uuid4().hex
+        new, old = f"{self.root}/.new/{name}-{run}", f"{self.root}/.replaced/{name}-{run}"
+        df.write.parquet(new)
+        hadoop.make_dir(self.spark, f"{self.root}/.replaced")
+        hadoop.move(self.spark, self.path(name), old)
+        try:
+            hadoop.move(self.spark, new, self.path(name))
+        except Exception:
+            hadoop.move(self.spark, old, self.path(name))
+            raise
 
     def copy_from(self, source: DataFrame, name: str) -> None:
         """Store ``source`` as a new table ``name``; fails if that table already exists."""
