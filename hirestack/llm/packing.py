@@ -26,7 +26,8 @@ END_OF_TEXT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEARLY_FULL = 0.995         # share of a sequence from which it is no longer packed further
 TASK_ROWS = 1_000_000       # pieces that one task packs at a time
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+MARKS = frozenset(".,;:!?")
 
 
 class WordIds(dict):
@@ -41,8 +42,13 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+        if word[-1:] in MARKS and word[:-1].isalpha():  # letters and marks are separate tokens
+            found = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha() and not word.islower():  # case is ignored
+            found = self[word.lower()]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = np.array(ids, "<u4").tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = found
@@ -62,12 +68,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
         word_ids = WordIds(tokenizer_json)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         # These characters are white space to the tokenizer, and they are all that is split at.
-        blanks = str.maketrans("\t\n\v\f\r", "     ")
+        blanks = "\t\n\v\f\r"
         for batch in batches:
             rows, cuts = [], []
             for row, text in enumerate(batch["text"].to_pylist()):
-                words = text.translate(blanks).split(" ")
-                ids = b"".join(map(word_ids.__getitem__, words)) + end
+                for blank in blanks:
+                    text = text.replace(blank, " ")
+                ids = b"".join(map(word_ids.__getitem__, text.split(" "))) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * sequence_tokens)):
                     own = ids[at:at + 4 * sequence_tokens]
                     rows.append(row)
