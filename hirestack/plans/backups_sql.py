@@ -68,3 +68,17 @@ SELECT table_name, snapshot_id, 'no_data' FROM states WHERE files = 0
 UNION ALL
 SELECT table_name, snapshot_id, 'no_success' FROM states WHERE NOT complete
 """
+
+SNAPSHOT_EXPIRY_SQL = f"""
+WITH {STATES_CTE},
+restorable AS (SELECT * FROM states WHERE registered AND taken_at IS NOT NULL AND files > 0 AND complete)
+SELECT s.table_name, s.snapshot_id,
+       (SELECT count(*) FROM files f
+        WHERE f.dir_path = 'backups/' || s.table_name || '/' || s.snapshot_id) AS files,
+       (SELECT CAST(coalesce(sum(length), 0) AS BIGINT) FROM files f
+        WHERE f.dir_path = 'backups/' || s.table_name || '/' || s.snapshot_id) AS bytes
+FROM states s
+WHERE s.taken_at IS NOT NULL
+  AND (SELECT count(*) FROM restorable r
+       WHERE r.table_name = s.table_name AND r.taken_at > s.taken_at) >= 3
+"""

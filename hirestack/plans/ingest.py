@@ -317,6 +317,34 @@ def late_batches(batches: DataFrame, bucket_ids: int = LATE_BUCKET_IDS) -> DataF
         lag.alias("lag_seconds"))
 
 
+# Row numbers per bucket when the records of a batch are numbered in ``salvaged_records``.
+SALVAGE_BUCKET_ROWS = 100_000
+
+
+def salvaged_records(checked: DataFrame, verdicts: DataFrame, max_rows: int = MAX_BATCH_ROWS,
+                     bucket_rows: int = SALVAGE_BUCKET_ROWS) -> DataFrame:
+    """The valid records of refused batches, dealt into new batches that ingest will admit.
+
+    ``part`` numbers the new batches made from one old batch: its valid records in order, at most
+    ``max_rows`` in each. Output: batch_id, row_no, table_name, record, part. Records are numbered
+    within buckets of row numbers, on top of the counts of the buckets before, so that a huge
+    batch is not gathered in one task. Batches for unregistered tables have no valid records.
+    """
+    refused = verdicts.where(F.col("registered") & ~F.col("admitted")).select("batch_id")
+    valid = (checked.where(F.col("registered") & (F.size("violations") == 0))
+             .join(refused, "batch_id", "left_semi")
+             .select("batch_id", "row_no", "table_name", "record",
+                     F.floor(F.col("row_no") / F.lit(bucket_rows)).alias("__bucket")))
+    earlier = Window.partitionBy("batch_id").orderBy("__bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = valid.groupBy("batch_id", "__bucket").agg(F.count(F.lit(1)).alias("__valid")).select(
+        "batch_id", "__bucket", F.coalesce(F.sum("__valid").over(earlier), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("batch_id", "__bucket").orderBy("row_no"))
+    return valid.withColumn("__place", within).join(before, ["batch_id", "__bucket"]).select(
+        "batch_id", "row_no", "table_name", "record",
+        F.ceil((F.col("__before") + F.col("__place")) / F.lit(max_rows)).cast("int").alias("part"))
+
+
 def run_ingest(spark: SparkSession, records: DataFrame, batches: DataFrame,
                registry: dict[str, T.StructType], store: TableStore, work_path: str,
                max_rows: int | None = MAX_BATCH_ROWS, commit: str | None = None) -> DataFrame:
@@ -399,6 +427,19 @@ def run_ingest_rejects(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path).select(*REJECT_COLUMNS)
 
 
+def run_ingest_salvage(spark: SparkSession, tables_dir: str,
+                       resubmit_path: str | None = None) -> DataFrame:
+    """Write the valid records of refused batches as new batches, and return them."""
+    checked, batches, registry = _checked(spark, tables_dir)
+    staged = new_work_path(spark, "checked")  # so that no record is parsed twice
+    checked.select("batch_id", "row_no", "table_name", "record", "registered", "violations") \
+        .write.parquet(staged)
+    checked = spark.read.parquet(staged)
+    path = resubmit_path or new_work_path(spark, "resubmit")
+    salvaged_records(checked, batch_verdicts(checked, batches, registry)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_late_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches that arrived late, with how late they were."""
     _, batches, _ = _inputs(spark, tables_dir)

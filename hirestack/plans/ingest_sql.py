@@ -153,6 +153,17 @@ SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day, table_name, count(*)
 FROM outcomes GROUP BY 1, 2
 """
 
+INGEST_SALVAGE_SQL = f"""
+WITH {CHECKED_CTE}
+SELECT r.batch_id, r.row_no, r.table_name, r.record,
+       CAST((row_number() OVER (PARTITION BY r.batch_id ORDER BY r.row_no) - 1) // 1000 + 1
+            AS INTEGER) AS part
+FROM recs r JOIN outcomes o USING (batch_id)
+WHERE o.registered AND NOT o.admitted
+  AND NOT EXISTS (SELECT 1 FROM record_violations v
+                  WHERE v.batch_id = r.batch_id AND v.row_no = r.row_no)
+"""
+
 MISSING_FIELDS_SQL = f"""
 WITH {CHECKED_CTE}
 SELECT batch_id, row_no, table_name, field FROM record_violations
