@@ -8,6 +8,7 @@ has seen all that is left.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +28,6 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 NEARLY_FULL = 0.995         # share of a sequence from which it is no longer packed further
 TASK_ROWS = 1_000_000       # pieces that one task packs at a time
 CACHED_WORDS = 1_000_000
-MARKS = frozenset(".,;:!?")
 
 
 class WordIds(dict):
@@ -42,8 +42,9 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in MARKS and word[:-1].isalpha():  # letters and marks are separate tokens
-            found = self[word[:-1]] + self[word[-1]]
+        letters = word.rstrip(string.punctuation)
+        if letters != word and letters.isalpha():  # letters and marks are separate tokens
+            found = self[letters] + self[word[len(letters):]]
         elif word.isascii() and word.isalpha() and not word.islower():  # case is ignored
             found = self[word.lower()]
         else:
