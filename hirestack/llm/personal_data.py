@@ -1,9 +1,10 @@
 """Finding personal data: strict patterns, and boosted trees over looser candidates.
 
 Patterns with a check of their own (e-mail and IP addresses, card and phone numbers) always
-count. Generators with high recall propose further spans, which may overlap. Gradient-boosted
-trees rate these by their format and the words before them, and those above a calibrated
-threshold are added.
+count. Generators with high recall propose further spans outside these, which may overlap.
+Gradient-boosted trees rate them by their format and the words before them, and those above a
+calibrated threshold are added. The trees learn from made-up examples of personal data that the
+strict patterns miss.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirestack.llm.common import read_table, staged, text_or_empty
+from hirestack.llm.personal_examples import personal_examples
 
 KINDS = ("email", "ip", "card", "phone", "likely")  # the last: spans that the trees add
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -29,12 +31,16 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOOSE = (
     re.compile(r"[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){4,}+"),                       # long numbers
-    re.compile(r"(?<![0-9A-Fa-f:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7}"),   # IPv6, MAC
-    re.compile(r"(?<!\w)\w{1,64}\x20?[(\[]at[)\]]\x20?\w{1,64}", re.IGNORECASE),  # name (at) host
+    re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}"),    # IPv6, MAC
+    re.compile(r"(?<![\w.+-])[\w.+-]++\x20?[(\[]at[)\]]\x20?[\w-]++"             # name (at) host (dot) com
+               r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[\w-]++)*+", re.IGNORECASE),
 )
-HINTS = re.compile(r"phone|tel|call|mobile|fax|card|visa|account|iban|mail|contact|address|\bip\b|host", re.IGNORECASE)
+DATE = re.compile(r"(?:19|20)[0-9]{2}([-/.])[01]?[0-9]\1[0-3]?[0-9](?![0-9])|"
+                  r"[0-3]?[0-9]([-/.])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])")
+SPELLED_AT = re.compile(r"[(\[]at[)\]]", re.IGNORECASE)
+HINTS = re.compile(r"phone|tel|call|mobile|fax|card|visa|account|iban|mail|write to|"
+                   r"contact|address|\bip\b|host|ssn|social sec", re.IGNORECASE)
 CONTEXT_CHARS = 30
-TRAINING_ROWS = 20_000
 MIN_PRECISION = 0.95
 
 
@@ -73,31 +79,31 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 def describe(text: str, start: int, end: int) -> list[float]:
     """Format and context of a candidate, as the trees see it."""
     span, before = text[start:end], text[max(0, start - CONTEXT_CHARS):start]
-    groups = [len(g) for g in re.findall("[0-9]+", span)] or [0]
+    numbers = re.findall("[0-9]+", span)
+    groups = [len(g) for g in numbers] or [0]
     digits = sum(groups)
     hint = [m.end() for m in HINTS.finditer(before)]
     return [float(x) for x in (
         len(span), digits, len(groups), max(groups), min(groups), groups[0], groups[-1],
         span[0] == "+", span.count("("), span.count("."), span.count("-"), span.count(" "), span.count(":"),
-        digits >= 12 and passes_luhn("".join(re.findall("[0-9]", span))),
+        span.count("/"), "::" in span, "." in span.lower().partition("at")[2] or "dot" in span.lower(),
+        sum(12 <= len(n) <= 19 and passes_luhn(n) for n in numbers) / len(groups), span[0] == "0",
+        bool(DATE.match(span)), numbers != [] and 1900 <= int(numbers[-1][:5]) < 2100,
         sum(map(str.isalpha, span)), before[-1:].isalnum(), text[end:end + 1].isalnum(),
         len(before) - hint[-1] if hint else 2 * CONTEXT_CHARS)]
 
 
 def candidates(text: str, strict: list[tuple[int, int, int]]) -> list[dict]:
-    """What the loose generators propose, and whether a strict span confirms it."""
-    patterns = [LOOSE[0]] + [LOOSE[1]] * (text.count(":") > 2) + [LOOSE[2]] * ("at)" in text or "at]" in text)
-    found = []
-    for pattern in patterns:
-        at = 0
-        for match in pattern.finditer(text):
-            start, end = match.span()
-            while at < len(strict) and strict[at][2] <= start:
-                at += 1
-            confirmed = at < len(strict) and strict[at][0] < end
-            found.append({"start": start, "end": end, "confirmed": float(confirmed),
-                          "features": describe(text, start, end)})
-    return found
+    """What the loose generators propose outside the strict spans."""
+    rest, at = [], 0
+    for start, _, end in strict:  # blanked out, so that places stay the same
+        if end > at:
+            rest += [text[at:start], "\0" * (end - max(start, at))]
+            at = end
+    rest = "".join(rest) + text[at:]
+    patterns = [LOOSE[0]] + [LOOSE[1]] * (rest.count(":") > 1) + [LOOSE[2]] * bool(SPELLED_AT.search(rest))
+    return [{"start": match.start(), "end": match.end(), "features": describe(text, *match.span())}
+            for pattern in patterns for match in pattern.finditer(rest)]
 
 
 def _spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -106,11 +112,11 @@ def _spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                                      T.StructField("end", T.LongType())]))
     loose = T.ArrayType(T.StructType([
         T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
-        T.StructField("confirmed", T.DoubleType()), T.StructField("features", T.ArrayType(T.DoubleType()))]))
+        T.StructField("features", T.ArrayType(T.DoubleType()))]))
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_column].dataType),
                            T.StructField("strict", span), T.StructField("loose", loose)])
     types = [pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])),
-             pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("confirmed", pa.float64()),
+             pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()),
                                  ("features", pa.list_(pa.float64()))]))]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,32 +134,28 @@ def _spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                        ).mapInArrow(find, schema)
 
 
-def _likely(proposed: DataFrame) -> DataFrame | None:
-    """Candidates that no strict span confirms but the trees take for personal data.
+def _likely(proposed: DataFrame) -> DataFrame:
+    """Candidates that the trees take for personal data.
 
-    The trees learn from candidates whether a strict pattern confirms them; a quarter of these
-    rows is kept apart to find the lowest score from which nearly all are confirmed. None if the
-    candidates are all of one sort, so that nothing can be learned.
+    A quarter of the examples is kept apart to find the lowest score from which nearly all are
+    personal data.
     """
-    order = F.xxhash64("features", "start")
-    rows = proposed.withColumn("vector", array_to_vector("features"))
-    sample = staged(rows.orderBy(order, "row").limit(TRAINING_ROWS).select(
-        "vector", "confirmed", (F.pmod(order, F.lit(4)) == 0).alias("apart")), "pii-sample")
-    learn = sample.where(~F.col("apart"))
-    if learn.select("confirmed").distinct().count() < 2:
-        return None
-    model = GBTClassifier(featuresCol="vector", labelCol="confirmed", maxIter=15, maxDepth=3, seed=1).fit(learn)
+    rows = [(c["features"], float(private), n % 4 == 0) for n, (text, private) in enumerate(personal_examples())
+            for c in candidates(text, strict_spans(text))]
+    vector = array_to_vector("features").alias("vector")
+    examples = proposed.sparkSession.createDataFrame(
+        rows, "features array<double>, private double, apart boolean").coalesce(1).select(vector, "private", "apart")
+    model = GBTClassifier(featuresCol="vector", labelCol="private", maxIter=20, maxDepth=4, stepSize=0.3, seed=1).fit(
+        examples.where("not apart"))
     rating = vector_to_array("probability")[1]
-    tested = sorted(((r["rating"], r["confirmed"]) for r in model.transform(sample.where("apart")).select(
-        rating.alias("rating"), "confirmed").collect()), reverse=True)
-    threshold, right = None, 0.0
-    for n, (score, confirmed) in enumerate(tested, 1):
-        right += confirmed
+    tested = sorted(((r["rating"], r["private"]) for r in model.transform(examples.where("apart")).select(
+        rating.alias("rating"), "private").collect()), reverse=True)
+    threshold, right = 1.0, 0.0
+    for n, (score, private) in enumerate(tested, 1):
+        right += private
         if right >= MIN_PRECISION * n and (n == len(tested) or tested[n][0] < score):
             threshold = score
-    if threshold is None:
-        return None
-    return model.transform(rows.where("confirmed = 0")).where(rating >= threshold)
+    return model.transform(proposed.select("*", vector)).where(rating >= threshold)
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -165,8 +167,6 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     found = staged(_spans(docs, id_column, text_column).withColumn("row", F.monotonically_increasing_id()), "pii")
     likely = _likely(found.select("row", F.inline("loose")))
-    if likely is None:
-        return found.select("doc_id", "strict", F.col("strict").alias("spans"))
     added = likely.groupBy("row").agg(F.collect_set(F.struct(
         "start", F.lit(KINDS.index("likely")).alias("kind"), "end")).alias("added"))
     return found.join(added, "row", "left").select(

@@ -35,6 +35,16 @@ def test_trees_add_what_looks_like_a_strict_span(spark, odd, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_trees_add_personal_data_outside_the_strict_patterns(spark):
+    private = ["(555) 010-4477", "2001:db8:85a3::8a2e:370:7334", "00:1B:44:11:3A:B7", "peter.miller (AT) provider (DOT) com"]
+    harmless = ["20231", "2021-03-04 12:30:45", "4465758382889438", "a::b::c"]
+    rows = [(i, f"some words {value} and more", None) for i, value in enumerate(private + harmless)]
+    found = personal_data.find_personal_data(documents(spark, rows)).collect()
+    assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in found} == {
+        i: [(11, 4, 11 + len(value))] if value in private else [] for i, value in enumerate(private + harmless)}
+    assert not any(r["strict"] for r in found)
+
+
 def test_redaction():
     assert personal_data.redact("to a@b.co now", [(3, 0, 9)]) == "to [email] now"
 
