@@ -59,6 +59,17 @@ def test_forest_drops_false_findings(spark, odd, nothing):
     assert secret_scan.scan(odd, model).count() == 0 and secret_scan.scan(nothing, model).count() == 0
 
 
+def test_given_values_are_proposed_whatever_their_length_and_characters(spark):
+    texts = {"a password: hunter2, then": [(2, "hunter2")], "pwd=p!ss#w@rd&x&y": [(0, "p!ss#w@rd&x&y")],
+             'token = "AbcDefGhiJklMnoPqrSt" b': [(2, "AbcDefGhiJklMnoPqrSt")], "AbcDefGhiJklMnoPqrSt": [(0, "AbcDefGhiJklMnoPqrSt")],
+             "to db://me:s3c!et@host/x": [(1, "s3c!et")], "Server=a;Password=b!c;Secret=d;Port=1": [(0, "b!c"), (0, "d")],
+             """{"secret": "two words", 'api_key':'k'} x""": [(1, "two words"), (3, "k")],
+             "Authorization: Basic dTpw": [(2, "dTpw")], "plain words only": []}
+    found = secret_scan.candidates(documents(spark, [(i, text, None) for i, text in enumerate(texts)])).collect()
+    assert {text: sorted((r["word_no"], r["value"]) for r in found if r["doc_id"] == i)
+            for i, text in enumerate(texts)} == texts
+
+
 def test_archives_give_back_what_was_written(spark, scratch):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n" * 9
     rows = [(3, "http://a/", "x" * 200), (2, "http://b/ c", "x" * 200), (9, None, None), (5, "d", "y" * 99),
