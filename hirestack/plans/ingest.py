@@ -351,10 +351,11 @@ def run_ingest(spark: SparkSession, records: DataFrame, batches: DataFrame,
     """Validate all batches, then append admitted rows, the reject log and the verdicts.
 
     The checked records are staged once in ``work_path`` (cutting lineage, and so that the
-    verdicts, appends and reject log all read one validated copy). No row is written to a
-    table before every record has been checked. Admitted rows go to their tables in ``store``,
-    violations to its ``ingest_rejects`` table and outcomes to ``ingest_verdicts``; with
-    ``commit`` set, a rerun replaces its own earlier output. Returns the per-batch outcomes.
+    verdicts, appends and reject log all read one validated copy). Admitted rows go to their tables
+    in ``store``, violations to its ``ingest_rejects`` table and outcomes to ``ingest_verdicts``,
+    in one commit: a run that breaks off leaves no trace in any of them and can simply be run
+    again. With ``commit`` set, a rerun replaces its own earlier output as well. Returns the
+    per-batch outcomes.
     """
     checked_path, verdicts_path = f"{work_path}/checked", f"{work_path}/verdicts"
     checked_records(records, batches, registry).write.mode("overwrite").parquet(checked_path)
@@ -362,15 +363,25 @@ def run_ingest(spark: SparkSession, records: DataFrame, batches: DataFrame,
     batch_verdicts(checked, batches, registry, max_rows).write.mode("overwrite") \
         .parquet(verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
-    for table in registry:
-        store.append(admitted_rows(checked, verdicts, registry, table), table, commit)
-    logged = rejects(checked, verdicts).withColumn("logged_at", F.current_timestamp())
-    store.append(logged, "ingest_rejects", commit)
     outcomes = batch_outcomes(verdicts)
-    store.append(outcomes, "ingest_verdicts", commit)
+    store.commit(append={
+        **{table: admitted_rows(checked, verdicts, registry, table) for table in registry},
+        "ingest_rejects": rejects(checked, verdicts).withColumn("logged_at", F.current_timestamp()),
+        "ingest_verdicts": outcomes}, name=commit)
     return outcomes
 
 
+def stored_outcomes(store: TableStore) -> DataFrame:
+    """What ingest has left of every batch: batch_id, table_name, appended rows, logged violations.
+
+    The verdicts are written in the commit that writes the rows, so they tell what the tables hold.
+    """
+    logged = store.read("ingest_rejects").groupBy("batch_id").agg(F.count(F.lit(1)).alias("violations"))
+    return store.read("ingest_verdicts").join(logged, "batch_id", "left").select(
+        "batch_id", "table_name", F.col("ingested").cast("long").alias("appended"),
+        F.coalesce("violations", F.lit(0)).alias("violations"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a folder of tables
 

@@ -26,8 +26,7 @@ def clean_table(store: TableStore, table: str, quarantine: str, key: str = "id")
 
     Rows with a null in any column go to the table ``quarantine`` with the reason ``null_value``.
     Of rows equal in all columns one stays. A key that different rows still hold goes to
-    quarantine with all of them, as ``conflicting_id``. Quarantine is written first: after a
-    failure it may hold rows twice, but none is lost.
+    quarantine with all of them, as ``conflicting_id``. Both tables change in one commit.
     """
     rows = store.read(table)
     incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in rows.columns])
@@ -39,8 +38,8 @@ def clean_table(store: TableStore, table: str, quarantine: str, key: str = "id")
     set_aside = rows.where(incomplete).withColumn("reason", F.lit("null_value")).unionByName(
         complete.join(conflicting, key, "left_semi").distinct()
         .withColumn("reason", F.lit("conflicting_id")))
-    store.append(set_aside, quarantine)
-    store.replace(versions.where(F.col("least") == F.col("greatest")).select("least.*"), table)
+    kept = versions.where(F.col("least") == F.col("greatest")).select("least.*")
+    store.commit(append={quarantine: set_aside}, replace={table: kept})
 
 
 def latest_records(lines: DataFrame, schema: T.StructType, table: str, key: str = "id") -> DataFrame:

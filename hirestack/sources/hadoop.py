@@ -26,17 +26,22 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
-def make_dir(spark: SparkSession, path: str) -> None:
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, hidden ones aside; none if it does not exist."""
     fs, jpath = _fs_and_path(spark, path)
-    fs.mkdirs(jpath)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    fs, from_path = _fs_and_path(spark, source)
-    _, to_path = _fs_and_path(spark, target)
-    if not fs.rename(from_path, to_path):
-        raise OSError(f"cannot move {source} to {target}")
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return [name for name in names if name[0] not in "._"]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file that others see whole or not at all."""
+    fs, target = _fs_and_path(spark, path)
+    _, hidden = _fs_and_path(spark, f"{target.getParent()}/.{target.getName()}")
+    out = fs.create(hidden, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(hidden, target):
+        raise OSError(f"cannot write {path}")
 
 
 def list_tree(spark: SparkSession, root: str) -> list[tuple[str, bool, int, int]]:

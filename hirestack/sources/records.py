@@ -21,23 +21,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _last_values(fields: Column) -> Column:
+    """``fields`` with the last value of each key, should a record repeat one."""
+    keys = F.map_keys(fields)
+    last = F.filter(F.map_entries(fields), lambda entry, i:
+                    F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - i)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), fields).otherwise(F.map_from_entries(last))
+
+
 def _object(record: Column, value_type: str) -> Column:
     """The map that ``record`` holds, or NULL unless it is exactly one JSON object.
 
     The text is parsed as the only element of an array: whatever follows the object is then a
-    second element or an error, where a parser for a single value would ignore it.
+    second element or an error, where a parser for a single value would ignore it. Only a text
+    with a closing bracket could end that array early; it must also parse as a field of an object,
+    which no bracket ends.
     """
     elements = F.from_json(F.concat(F.lit("["), record, F.lit("]")),
                            f"array<map<string,{value_type}>>", STRICT)
-    alone = F.filter(F.array(elements), lambda found: F.size(found) == 1)
-    return F.get(F.get(alone, F.lit(0)), F.lit(0))
+    field = F.from_json(F.concat(F.lit('{"field":'), record, F.lit("}")),
+                        "struct<field:map<string,string>>", STRICT)["field"]
+    exact = ~F.contains(record, F.lit("]")) | field.isNotNull()
+    return F.get(F.transform(F.array(elements), lambda found: F.when(
+        (F.size(found) == 1) & exact, _last_values(F.get(found, F.lit(0))))), F.lit(0))
 
 
 def fields_as_text(record: Column | str) -> Column:
     """``map<string,string>`` of a JSON object's top-level keys; NULL if not a JSON object.
 
     Strings give their unescaped text, numbers and booleans their JSON text, nested values
-    their JSON text, and ``null`` a NULL value under a present key. Fractional numbers may have
+    their JSON text, and ``null`` a NULL value under a present key. Of a repeated key the last
+    value counts. Fractional numbers may have
     lost digits; see :func:`plain_numbers`.
     """
     return _object(_col(record), "string")

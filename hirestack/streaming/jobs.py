@@ -47,7 +47,7 @@ def csv_load_stream(spark: SparkSession, watch_glob: str, schema: T.StructType,
         typed = extracts.typed(extracts.records(batch), schema, keep=[])
         return typed.where(extracts.complete(typed)).select(*schema.fieldNames())
 
-    return _start(lines, append_each_batch(store, table, complete_rows), checkpoint,
+    return _start(lines, append_each_batch(store, table, checkpoint, complete_rows), checkpoint,
                   f"csv_load_{table}", available_now)
 
 
@@ -68,8 +68,8 @@ def ingest_stream(spark: SparkSession, requests_glob: str, registry: dict[str, T
         batches = batch.select("batch_id", "submitted_at", "table_name", "client").dropDuplicates(
             ["batch_id"])
         records = batch.where(F.col("row_no").isNotNull()).select("batch_id", "row_no", "record")
-        ingest.run_ingest(spark, records, batches, registry, store,
-                          f"{work_path}/{commit_name(epoch_id)}", commit=commit_name(epoch_id))
+        commit = commit_name(spark, checkpoint, epoch_id)
+        ingest.run_ingest(spark, records, batches, registry, store, f"{work_path}/{commit}", commit=commit)
 
     return _start(requests, write, checkpoint, "ingest_requests", available_now)
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirestack.plans import ingest
 from hirestack.sources.tables import TableStore
@@ -150,6 +151,35 @@ def test_parsed_records_keep_absent_and_null_apart(spark):
     assert got[2] is None and got[3] is None and got[4] is None
 
 
+ONE_OBJECT = ['{"id": 1}', ' {"id": 1}\n', '{}', '{"a": [1, [2]]}', '{"a": "]"}', '{"a": {"b": "}]"}}', '{"a": 1, "a": 2}']
+NOT_ONE_OBJECT = [
+    '{"id": 1}] not JSON', '{"id": 1}], [{"id": 2}', '{"id": 1}]', '{"id": 1}, {"id": 2}', '{"id": 1} {"id": 2}',
+    '{"id": 1}} x', '{"id": 1}, "s": {"id": 2}', '[{"id": 1}]', '{"id": 1}, "s": [1]', '{"id": 1}}], [{', '', ' ', 'null', '1',
+    '"{}"', '{"id": 1', "{'id': 1}", '{"id": NaN}', '{"id": 1}]}', '{"id": 1}, {"a": "]"}', '{"a": [1, 2}', '{"a": 1,}']
+
+
+def test_only_a_text_that_is_one_object_is_a_record(spark):
+    # Made-up texts, most of them deliberately broken.
+    texts = dict(enumerate(ONE_OBJECT + NOT_ONE_OBJECT))
+    records = spark.createDataFrame([(i, 1, t) for i, t in texts.items()], "batch_id bigint, row_no int, record string")
+    fields = {r["batch_id"]: r["fields"] for r in ingest.parsed_records(records).collect()}
+    assert [t for i, t in texts.items() if fields[i] is not None] == ONE_OBJECT
+    assert fields[ONE_OBJECT.index('{"a": 1, "a": 2}')] == {"a": "2"}
+    batches = spark.createDataFrame([(i, "jobs") for i in texts], "batch_id bigint, table_name string").withColumn(
+        "submitted_at", F.current_timestamp())
+    checked = ingest.checked_records(records, batches, REGISTRY)
+    refused = {r["batch_id"] for r in checked.where("malformed").collect()}
+    assert [t for i, t in texts.items() if i in refused] == NOT_ONE_OBJECT
+
+
+def test_the_last_value_of_a_repeated_key_is_stored(spark, scratch):
+    records = spark.createDataFrame([(1, 1, '{"id": "x", "job": "a", "id": 7}')], "batch_id bigint, row_no int, record string")
+    batches = spark.createDataFrame([(1, datetime(2021, 1, 1), "jobs")], "batch_id bigint, submitted_at timestamp, table_name string")
+    store = TableStore(spark, f"{scratch}/store")
+    ingest.run_ingest(spark, records, batches, {"jobs": REGISTRY["jobs"]}, store, f"{scratch}/stage")
+    assert [tuple(r) for r in store.read("jobs").collect()] == [(7, "a")]
+
+
 def test_retry_batches_match_a_brute_force_comparison(spark):
     # Made-up batches: 2 repeats 1, 4 repeats 1 with rows in another order, 3 differs in one
     # record, 5 has the same records as 1 but targets another table.

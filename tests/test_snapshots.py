@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hirestack.plans import backups
 from hirestack.sources.snapshots import SnapshotError, SnapshotStore
-from hirestack.sources.tables import ParquetTables, TableStore
+from hirestack.sources.tables import TableStore
 from tests.helpers import multiset
 
 T1 = datetime(2024, 1, 2, 3, 4, 5, tzinfo=timezone.utc)
@@ -101,8 +101,7 @@ def test_schema_mismatch_refused(spark, stores):
 
 def test_snapshot_all_reports_each_table(spark, scratch, stores):
     store, snaps = stores
-    result = backups.snapshot_all(spark, snaps, ParquetTables(spark, store.root),
-                                  ["hired_employees", "salary_bands"], T1)
+    result = backups.snapshot_all(spark, snaps, store, ["hired_employees", "salary_bands"], T1)
     got = {r["table_name"]: r for r in result.collect()}
     assert got["hired_employees"]["status"] == "success"
     assert got["salary_bands"]["status"] == "error" and got["salary_bands"]["path"] is None

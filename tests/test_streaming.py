@@ -78,3 +78,38 @@ def test_quarterly_stream_keeps_late_rows(spark, scratch):
         spark.createDataFrame(first + late, HIRES_SCHEMA), departments, job_rows).collect()
     assert multiset(streamed) == multiset(batch)
     assert multiset(streamed) == multiset([("Alpha", "Analyst", 1, 1), ("Alpha", "Analyst", 4, 1)])
+
+
+def _csv_and_ingest_streams(spark, scratch, store, checkpoints):
+    """Both streams into one table at the same time; waits for their end."""
+    load = jobs.csv_load_stream(spark, f"{scratch}/watch/*/", REGISTRY["hired_employees"], "hired_employees",
+                                store, f"{scratch}/{checkpoints}/csv")
+    requests = jobs.ingest_stream(spark, f"{scratch}/requests/*/", REGISTRY, store, f"{scratch}/stage",
+                                  f"{scratch}/{checkpoints}/ingest")
+    load.awaitTermination()
+    requests.awaitTermination()
+
+
+def _request(spark, scratch, batch_id):
+    record = json.dumps({"id": batch_id, "name": "Bo", "datetime": "2021-01-01 00:00:00", "department_id": 1, "job_id": 1})
+    spark.createDataFrame([(batch_id, datetime(2021, 1, 1), "hired_employees", None, 1, record)],
+                          jobs.REQUEST_SCHEMA).write.parquet(f"{scratch}/requests/{batch_id}")
+
+
+def test_streams_that_share_a_table_keep_each_others_rows(spark, scratch):
+    # Made-up hires for the test.
+    store = TableStore(spark, f"{scratch}/store")
+    for wave in (1, 2):
+        _write_text(f"{scratch}/watch/{wave}/hired_employees_1.csv", [f"{wave},Ana,2021-01-01T00:00:00Z,1,1"])
+        _request(spark, scratch, 10 + wave)
+        _csv_and_ingest_streams(spark, scratch, store, "checkpoints")
+    assert sorted(r["id"] for r in store.read("hired_employees").collect()) == [1, 2, 11, 12]
+    # A query whose last batch never reached its own checkpoint repeats that batch.
+    for query in ("csv", "ingest"):
+        for name in ("1", ".1.crc"):
+            os.rename(f"{scratch}/checkpoints/{query}/commits/{name}", f"{scratch}/{query}-{name}")
+    _csv_and_ingest_streams(spark, scratch, store, "checkpoints")
+    assert sorted(r["id"] for r in store.read("hired_employees").collect()) == [1, 2, 11, 12]
+    # New checkpoints know of nothing and load everything again, on top of what is there.
+    _csv_and_ingest_streams(spark, scratch, store, "new")
+    assert sorted(r["id"] for r in store.read("hired_employees").collect()) == [1, 1, 2, 2, 11, 11, 12, 12]
