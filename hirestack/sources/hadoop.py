@@ -44,25 +44,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"cannot write {path}")
 
 
-def list_tree(spark: SparkSession, root: str) -> list[tuple[str, bool, int, int]]:
-    """Every folder and file below ``root``: (path relative to root, is_dir, length, mtime ms).
-
-    Used for snapshot-store listings, whose size is the number of snapshot files.
-    """
-    fs, jroot = _fs_and_path(spark, root)
-    if not fs.exists(jroot):
-        return []
-    base = fs.getFileStatus(jroot).getPath().toString().rstrip("/")
-    out = []
-    pending = [jroot]
-    while pending:
-        current = pending.pop()
-        for status in fs.listStatus(current):
-            full = status.getPath().toString()
-            rel = full[len(base) + 1:] if full.startswith(base + "/") else full
-            if status.isDirectory():
-                out.append((rel, True, 0, int(status.getModificationTime())))
-                pending.append(status.getPath())
-            else:
-                out.append((rel, False, int(status.getLen()), int(status.getModificationTime())))
-    return out
+def matches(spark: SparkSession, pattern: str, below: str = "") -> list[str]:
+    """The paths that match a glob pattern, relative to ``below`` if that is given."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    found = [status.getPath().toUri().getPath() for status in fs.globStatus(jpath) or []]
+    start = len(_fs_and_path(spark, below)[1].toUri().getPath().rstrip("/")) + 1 if below else 0
+    return [path[start:] for path in found]

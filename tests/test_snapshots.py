@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import datetime, timezone
 
 import pytest
@@ -153,3 +154,50 @@ def test_restore_latest_uses_newest_restorable_snapshot(spark, stores):
     assert result == {"hired_employees": ("20240102T030406Z", "success"),
                       "jobs": (None, "error")}
     assert multiset(store.read("hired_employees").collect()) == multiset(ROWS)
+
+
+def _damage(kind, folder):
+    """Deliberately damage a snapshot made for the test."""
+    first, *_ = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    crc = f"{folder}/.{first}.crc"
+    if kind == "lost":
+        os.rename(f"{folder}/{first}", f"{folder}/.lost")
+    elif kind == "second copy":
+        shutil.copy(f"{folder}/{first}", f"{folder}/part-copy.avro")
+    elif kind == "other bytes":
+        with open(f"{folder}/{first}", "r+b") as file:
+            file.seek(-1, 2)
+            last = file.read(1)[0]
+            file.seek(-1, 2)
+            file.write(bytes([last ^ 1]))
+        os.rename(crc, f"{folder}/.old-checksum")
+
+
+@pytest.mark.parametrize("kind", ["lost", "second copy", "other bytes", None])
+def test_damaged_snapshots_are_found_and_not_restored(spark, stores, kind):
+    store, snaps = stores
+    rows = store.read("hired_employees")
+    snaps.write(rows.repartition(3), "hired_employees", T1)
+    taken = snaps.write(rows.repartition(3), "hired_employees", T2)
+    snaps.write(spark.createDataFrame([], DDL), "jobs", T2)
+    _damage(kind, taken["path"])
+    store.append(rows, "hired_employees")
+    assert {tuple(r) for r in snaps.check().collect()} == {
+        ("hired_employees", "20240102T030405Z", 4, True), ("hired_employees", "20240102T030406Z", 4, kind is None),
+        ("jobs", "20240102T030406Z", 0, True)}
+    if kind:
+        with pytest.raises(SnapshotError, match="damaged"):
+            backups.restore(snaps, store, "hired_employees", taken["snapshot_id"])
+        assert store.read("hired_employees").count() == 8
+        taken["snapshot_id"] = "20240102T030405Z"
+    backups.restore(snaps, store, "hired_employees", taken["snapshot_id"])
+    assert multiset(store.read("hired_employees").collect()) == multiset(ROWS)
+
+
+def test_snapshots_without_a_record_can_be_restored(spark, stores):
+    store, snaps = stores
+    taken = snaps.write(store.read("hired_employees"), "hired_employees", T1)
+    os.rename(f"{taken['path']}/_files", f"{taken['path']}/_none")
+    assert snaps.check().isEmpty() and SnapshotStore(spark, f"{snaps.base}/nothing").check().isEmpty()
+    backups.restore(snaps, store, "hired_employees", taken["snapshot_id"])
+    assert store.read("hired_employees").count() == 4

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def test_failed_restore_leaves_the_table(spark, scratch):
     rows = spark.range(100).select(F.col("id").cast("int").alias("id"), F.lit("x").alias("job"))
     store.append(rows, "jobs")
     taken = snapshots.write(rows.repartition(2), "jobs", dt.datetime(2021, 2, 3, 4, 5, 6))
-    damaged = sorted(p for p, is_dir, *_ in _files(spark, taken["path"]) if p.endswith(".avro"))[0]
+    damaged = sorted(p for p in os.listdir(taken["path"]) if p.startswith("part-"))[0]
     path = f"{taken['path']}/{damaged}".removeprefix("file:")
     with open(path, "r+b") as file:  # deliberately corrupted for the test
         file.seek(-40, 2)
@@ -77,11 +78,6 @@ def test_failed_restore_leaves_the_table(spark, scratch):
     assert store.read("jobs").count() == 100
 
 
-def _files(spark, path):
-    from hirestack.sources import hadoop
-    return hadoop.list_tree(spark, path)
-
-
 def test_replace_takes_the_new_rows(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
     store.append(spark.createDataFrame([(1,)], "id int"), "t")
