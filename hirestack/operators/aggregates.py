@@ -19,23 +19,14 @@ def count_by(df: DataFrame, keys: list[str], out: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def with_group_mean(df: DataFrame, measure: str, partition: list[str] | None = None,
-                    out: str = "mean") -> DataFrame:
-    """Adds the mean of ``measure`` over each partition (over all rows if none).
-
-    Meant for already aggregated rows (one per group), whose number is bounded by the groups,
-    not by the facts behind them.
-    """
-    window = Window.partitionBy(*(partition or []))
-    return df.withColumn(out, F.avg(measure).over(window))
-
-
 def above_mean(df: DataFrame, measure: str, partition: list[str] | None = None) -> DataFrame:
-    """Rows whose ``measure`` is strictly above the mean of their partition.
+    """Rows whose ``measure`` is strictly above the mean of their partition (of all rows if none).
 
     An empty input has no mean (NULL) and keeps nothing; a row exactly at the mean is left out.
     """
-    with_mean = with_group_mean(df, measure, partition, "__mean")
+    if not partition:
+        return df.where(F.col(measure) > df.agg(F.avg(measure)).scalar())
+    with_mean = df.withColumn("__mean", F.avg(measure).over(Window.partitionBy(*partition)))
     return with_mean.where(F.col(measure) > F.col("__mean")).drop("__mean")
 
 

@@ -27,16 +27,13 @@ def stack_offsets(df: DataFrame, partition: str, order: str, value: str,
 def dense_grid(df: DataFrame, row_key: str, col_key: str, value: str) -> DataFrame:
     """Every ``row_key`` that occurs times every ``col_key`` that occurs, ``value`` 0 if absent.
 
-    Built without a cross join: each column key gathers its (row, value) pairs into a map, the
-    set of all row keys is attached by a window over the (bounded) aggregated rows, and the set
-    is exploded back to one row per cell.
+    Built without a cross join: each column key gathers its (row, value) pairs into a map, and the
+    set of all row keys is exploded to one row per cell.
     """
-    all_rows = F.collect_set(row_key).over(Window.partitionBy())
-    per_col = (df.withColumn("__rows", all_rows)
-               .groupBy(col_key)
-               .agg(F.first("__rows").alias("__rows"),
-                    F.map_from_entries(F.collect_list(F.struct(row_key, value))).alias("__cells")))
-    exploded = per_col.select(col_key, "__cells", F.explode("__rows").alias(row_key))
+    all_rows = df.agg(F.collect_set(row_key)).scalar()
+    per_col = df.groupBy(col_key).agg(
+        F.map_from_entries(F.collect_list(F.struct(row_key, value))).alias("__cells"))
+    exploded = per_col.select(col_key, "__cells", F.explode(all_rows).alias(row_key))
     return exploded.select(
         row_key, col_key,
         F.coalesce(F.element_at("__cells", F.col(row_key)), F.lit(0)).cast(T.LongType())
@@ -45,7 +42,7 @@ def dense_grid(df: DataFrame, row_key: str, col_key: str, value: str) -> DataFra
 
 def share_of_total(df: DataFrame, value: str, partition: list[str] | None = None) -> DataFrame:
     """Adds ``pct`` (100 * value / total) and a one-decimal ``label`` such as ``55.6%``."""
-    total = F.sum(value).over(Window.partitionBy(*(partition or [])))
+    total = F.sum(value).over(Window.partitionBy(*partition)) if partition else df.agg(F.sum(value)).scalar()
     with_total = df.withColumn("__total", total)
     return (with_total
             .withColumn("pct", F.lit(100.0) * F.col(value) / F.col("__total"))
