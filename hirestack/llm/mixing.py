@@ -1,7 +1,7 @@
 """Mixing sources to target weights by a multivariate-hypergeometric splitting tree.
 
 The documents of a source are dealt into blocks by a hash. The mix draws whole blocks until the
-source's target is met. The drawn blocks of all sources are then divided over the output shards:
+source's target is met as nearly as they allow. The drawn blocks of all sources are then divided over the output shards:
 a tree halves the set of shards again and again and draws, by the multivariate hypergeometric
 distribution, how many blocks of each source go to either half. Quotas are thus exact, and each
 shard is a random sample of the mix. A source's blocks go to the shards in a permuted order, and
@@ -26,6 +26,7 @@ BLOCKS = 1024          # per source; a smaller source has about one document per
 ORDERS = 64            # orders tried until the drawn words are within the tolerance
 TOLERANCE = 0.001      # of the source's words
 SHARDS = 256
+TASK_WORDS = 50_000_000  # of the mix that are written by one task, about
 SEED = 7
 
 
@@ -74,17 +75,23 @@ def _draw_blocks(rows: pd.DataFrame) -> pd.DataFrame:
         drawn += rng.permutation(len(rows)).tolist()
         left -= total
     best, off = [], left
-    for _ in range(ORDERS):  # a small source may miss its target by much in a single order
-        extra, short = [], left
+    for _ in range(ORDERS if left > 0 else 0):  # a small source may miss its target by much in a single order
+        extra, rest, short = [], [], left
         for block in rng.permutation(len(rows)).tolist():
             if words[block] <= short:
                 extra.append(block)
                 short -= words[block]
+            else:
+                rest.append(block)
+        least = min(rest, key=words.__getitem__, default=None)
+        if least is not None and words[least] - short < short:  # going past the target comes nearer
+            extra.append(least)
+            short = words[least] - short
         if short < off or not best:
             best, off = extra, short
         if off <= TOLERANCE * total:
             break
-    drawn += best if left > 0 else []
+    drawn += best
     return pd.DataFrame({"source": source, "block": rows["block"].to_numpy()[drawn], "position": range(len(drawn))})
 
 
@@ -124,7 +131,7 @@ def draw_plan(sized: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def _planned(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    plan = staged(plan, "mix-plan").withColumnsRenamed({"source": "in", "block": "at"})
+    plan = plan.withColumnsRenamed({"source": "in", "block": "at"})
     return sized.join(plan, F.col("source").eqNullSafe(F.col("in")) & (F.col("block") == F.col("at")))
 
 
@@ -138,9 +145,13 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     gives an empty mix.
     """
     sized = _sized(docs, id_column, text_column, source_column)
-    rows = _planned(sized, draw_plan(sized, shards)).select("doc", F.posexplode("shards").alias("copy", "shard"))
-    return (rows.repartition("shard")
-            .sortWithinPartitions("shard", F.xxhash64(F.lit(SEED), f"doc.`{id_column}`", "copy"))
+    plan = staged(draw_plan(sized, shards), "mix-plan")
+    words = plan.select("source", "target").distinct().agg(F.sum("target")).first()[0] or 0
+    # Part of a random sample is one as well, so a large shard is written by several tasks.
+    part = F.pmod(F.xxhash64(F.lit(SEED + 1), f"doc.`{id_column}`", "copy"), F.lit(1 + int(words / shards / TASK_WORDS)))
+    rows = _planned(sized, plan).select("doc", F.posexplode("shards").alias("copy", "shard"))
+    return (rows.withColumn("part", part).repartition("shard", "part")
+            .sortWithinPartitions("shard", "part", F.xxhash64(F.lit(SEED), f"doc.`{id_column}`", "copy"))
             .select("doc.*"))
 
 
@@ -148,6 +159,6 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document, with its source's size and target."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     sized = staged(_sized(docs, "doc_id", "text", "source").select("doc.doc_id", "source", "size", "block"), "mix-sizes")
-    return _planned(sized, draw_plan(sized)).select(
+    return _planned(sized, staged(draw_plan(sized), "mix-plan")).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.size("shards")).alias("taken"), "shards")

@@ -1,8 +1,7 @@
 """Packing documents into token sequences of a fixed length by hierarchical best fit.
 
 Each task packs its own documents best-fit, longest first. Sequences that are nearly full are
-done. The others travel on as single items to fewer tasks, which pack them again, until one task
-has seen all that is left.
+done. The others travel on as single items to fewer tasks, which pack them again.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEARLY_FULL = 0.995         # share of a sequence from which it is no longer packed further
-TASK_ROWS = 1_000_000       # pieces that one task packs at a time
+TASK_ROWS = 200_000         # items that one task packs at a time
 CACHED_WORDS = 1_000_000
 
 
@@ -114,49 +113,52 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
+def _pack_task(sequence_tokens: int):
+    """Best fit over the items (item, size) of one task: item, bin, offset and the bin's tokens.
+
+    A bin is named after the item at its start.
+    """
+    def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [f for f in frames if len(f)]
+        if frames:
+            own = pd.concat(frames, ignore_index=True).sort_values(["size", "item"], ascending=[False, True], ignore_index=True)
+            bins, offset = best_fit(own["size"].to_numpy(), sequence_tokens)
+            names = own["item"].to_numpy()[offset == 0]  # bins are numbered as they are opened
+            filled = np.bincount(bins, own["size"]).astype(np.int64)
+            yield pd.DataFrame({"item": own["item"], "bin": names[bins], "offset": offset, "filled": filled[bins]})
+    return packed
+
+
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS,
          task_rows: int = TASK_ROWS) -> DataFrame:
-    """``pieces`` (with their ``length``) plus sequence_id and offset in that sequence."""
-    start = pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"),
-                                "filled": F.col("length")})
-    rows = staged(start, "pieces")
-    nearly_full = int(NEARLY_FULL * sequence_tokens)
-    done = [rows.where(F.col("filled") >= nearly_full)]
-    rows = rows.where(F.col("filled") < nearly_full)
+    """``pieces`` (with their ``length``) plus sequence_id and offset in that sequence.
 
-    def pack_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [f for f in frames if len(f)]
-        if not frames:
-            return
-        own = pd.concat(frames, ignore_index=True)
-        ids, first, item = np.unique(own["sequence_id"], return_index=True, return_inverse=True)
-        sizes = own["filled"].to_numpy()[first]
-        order = np.lexsort([ids, -sizes])
-        bins, offsets = np.empty(len(ids), np.int64), np.empty(len(ids), np.int64)
-        bins[order], offsets[order] = best_fit(sizes[order], sequence_tokens)
-        named, filled = np.full(len(ids), np.iinfo(np.int64).max), np.zeros(len(ids), np.int64)
-        np.minimum.at(named, bins, ids)
-        np.add.at(filled, bins, sizes)
-        own["sequence_id"] = named[bins[item]]
-        own["offset"] += offsets[item]
-        own["filled"] = filled[bins[item]]
-        yield own
-
-    sequences = None
-    while True:
-        n_rows, n_before = rows.agg(F.count(F.lit(1)), F.count_distinct("sequence_id")).first()
-        if not n_rows or sequences is not None and n_before > 0.99 * sequences and n_tasks > 1:
-            break
-        sequences, n_tasks = n_before, -(-n_rows // task_rows)
-        packed = staged(rows.repartition(n_tasks, "sequence_id").mapInPandas(pack_task, rows.schema), "packed")
-        done.append(packed.where(F.col("filled") >= nearly_full))
-        rows = packed.where(F.col("filled") < nearly_full)
-        if n_tasks == 1:
+    Bins that are not nearly full are the next round's items. There are far fewer of them, so each
+    round takes fewer tasks, until one task holds all that is left or a round hardly joins any.
+    """
+    nearly_full = int(NEARLY_FULL * sequence_tokens)
+    rows = staged(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
+    items = rows.where(F.col("length") < nearly_full).select("item", F.col("length").alias("size"))
+    rounds, n_items = [], items.count()
+    while n_items:
+        n_tasks = -(-n_items // task_rows)
+        dealt = items.repartition(n_tasks, F.xxhash64("item", F.lit(len(rounds))))
+        rounds.append(staged(dealt.mapInPandas(
+            _pack_task(sequence_tokens), "item long, bin long, offset long, filled long"), "packed"))
+        items = rounds[-1].where((F.col("item") == F.col("bin")) & (F.col("filled") < nearly_full)).select(
+            "item", F.col("filled").alias("size"))
+        before, n_items = n_items, items.count()
+        if n_tasks == 1 or n_items > 0.99 * before:
             break
-    result = rows
-    for part in done:
-        result = result.unionByName(part)
-    return result.drop("filled")
+    if not rounds:
+        return rows.drop("item").withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    places = rounds.pop().select("item", "bin", "offset")
+    while rounds:  # an item of a later round stands for all that its bin held before
+        outer = places.select(F.col("item").alias("inner"), F.col("bin").alias("outer"), F.col("offset").alias("shift"))
+        places = rounds.pop().join(outer, F.col("bin") == F.col("inner"), "left").select(
+            "item", F.coalesce("outer", "bin").alias("bin"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
+    return rows.join(places, "item", "left").select(
+        *pieces.columns, F.coalesce("bin", "item").alias("sequence_id"), F.coalesce("offset", F.lit(0)).alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id",

@@ -22,7 +22,7 @@ RULES = {
     "symbols": "100 * n_symbols > 25 * n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "upper_case": "100 * n_upper > 40 * word_chars",
-    "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "word_length": "word_chars < 2 * n_words or word_chars - n_unspaced > 15 * n_words",
 }
 BASE_RULES = ("few_words", "repeated_windows")
 POLICIES = {
@@ -30,7 +30,9 @@ POLICIES = {
     "web-1": BASE_RULES + ("symbols", "repeated_lines", "upper_case", "word_length"),
 }
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
-            "n_upper")
+            "n_upper", "n_unspaced")
+# Letters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
 def mask(rules: tuple[str, ...]) -> int:
@@ -95,6 +97,8 @@ def rule_ledger(docs: DataFrame, text_column: str = "text") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size("lines").cast("long").alias("n_lines"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_upper"),
+        F.when(F.length("text") == F.octet_length("text"), 0).otherwise(
+            F.regexp_count("text", F.lit(UNSPACED))).cast("long").alias("n_unspaced"),
         windows.alias("windows")))
     counted = evaluate_once(measured.withColumn(
         "n_repeat_words", _covered_words(F.col("windows")).cast("long")).drop("windows"))
@@ -127,7 +131,11 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
 
 
 def keep_passing(docs: DataFrame, policy: str = "web-1", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass the policy, with their own columns."""
+    """The rows of ``docs`` that pass the policy, with their own columns.
+
+    Null and empty texts never pass. Repeated rows pass or fail alike, and an empty input gives an
+    empty result.
+    """
     return rule_ledger(docs, text_column).where(~fails(policy)).select("doc.*")
 
 
@@ -136,3 +144,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = rule_ledger(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return ledger.select("doc.doc_id", *MEASURES, "rule_bits", fails("base-1").alias("base_failed"),
                          (~fails("web-1")).alias("kept"))
+
+
+def rule_ablations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each rule of the web policy, how many documents fail it and how many only it rejects."""
+    return ablations(rule_ledger(read_table(spark, tables_dir, "documents").select("text")), "web-1")

@@ -29,7 +29,7 @@ DICTIONARY = (r"(?i)version|release|config|index|image|static|assets|public|defa
               r"user|file|data|http|www|com|html|json|the|and|tion|ing|ment|ent|ver|sch|que|ado")
 VALUE = r"[A-Za-z0-9+/=_\-]{16,}"
 # A name and its value: in quotes, or up to a blank or the next setting, without closing marks.
-GIVEN = (rf"(?i)((?:{SECRET_NAMES})[\w.\-]{{0,64}}+[\"'\])]?+"
+GIVEN = (rf"(?i)((?<![\w.\-])(?>[\w.\-]*?(?:{SECRET_NAMES}))[\w.\-]*+[\"'\])]?+"
          r"(?:\s*+[=:]++>?\s*+(?:(?:bearer|basic|digest|token)\s++)?+[\"']?|\s++[\"'](?=\S)))"
          r"((?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|\S+?(?=[;&,]\w{1,64}+=|[,;.)\]}>\"']{0,3}(?:\s|$)))"
          r"|(://[^\s:/@]*+:)([^\s/]+)(?=@)")

@@ -250,11 +250,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      **options: int) -> DataFrame:
-    """``docs`` without near-duplicates: of each component the row with the smallest id stays."""
-    found = near_duplicates(docs, id_column, text_column, **options)
-    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped, F.col(id_column).eqNullSafe(F.col("__dropped")), "left_anti")
+    """``docs`` without near-duplicates: of each component the row with the smallest id stays.
+
+    Rows are told apart by id and text. A null id counts as the largest; of several, the one with the
+    smallest hash of its text stays. Rows that are equal in both stay or go together. Null and empty
+    texts are near-duplicates of each other, and an empty input gives an empty result.
+    """
+    own, text = F.col(f"`{id_column}`"), F.xxhash64(text_or_empty(f"`{text_column}`"))
+    keys = F.struct(own.isNull().alias("unknown"), own.alias("id"), text.alias("text_hash"))
+    found = near_duplicates(docs.select(keys.alias("key"), F.col(f"`{text_column}`").alias("text")), "key", "text", **options)
+    dropped = found.where(F.col("doc_id") != F.col("component_id")).select(
+        F.col("doc_id.id").alias("__dropped"), F.col("doc_id.text_hash").alias("__text")).distinct()
+    return docs.join(dropped, own.eqNullSafe(F.col("__dropped")) & (text == F.col("__text")), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,6 +82,14 @@ def test_near_duplicates_of_odd_rows(odd, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_without_an_id_are_told_apart_by_text(spark):
+    texts = [" ".join(f"{kind}{i}" for i in range(300)) for kind in "abcd"]
+    rows = [(1, texts[0], None), (None, texts[0] + " x", None), (None, texts[1], None), (None, texts[1] + " x", None),
+            (None, texts[2], None), (None, texts[3], None), (None, texts[3], None)]
+    kept = sorted(r["text"][0] for r in simhash.keep_one_of_each(documents(spark, rows)).collect())
+    assert kept == ["a", "b", "c", "d", "d"]
+
+
 def passages_by_hand(rows):
     """Bytes left of each text, and the number of stretches removed."""
     first = {}

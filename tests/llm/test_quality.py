@@ -33,6 +33,12 @@ def test_ledger_matches_plain_counts(spark, odd, nothing):
     assert quality_rules.keep_passing(nothing).columns == odd.columns
 
 
+def test_text_without_spaces_is_not_too_long_for_its_words(spark):
+    chinese = "\n".join("今天的天气非常好我们一起去公园散步吧" + chr(0x4E00 + i) for i in range(25))
+    docs = documents(spark, [(1, chinese, None), (2, "\n".join("abcdefghijklmnopqrst" + chr(97 + i) for i in range(25)), None)])
+    assert [r["doc_id"] for r in quality_rules.keep_passing(docs).collect()] == [1]
+
+
 def test_ablation_counts_what_one_rule_alone_rejects(spark):
     few, symbols = (quality_rules.mask((rule,)) for rule in ("few_words", "symbols"))
     ledger = spark.createDataFrame([(0,), (few,), (few | symbols,), (symbols,), (symbols,)], "rule_bits int")

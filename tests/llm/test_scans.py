@@ -49,6 +49,13 @@ def test_redaction():
     assert personal_data.redact("to a@b.co now", [(3, 0, 9)]) == "to [email] now"
 
 
+def test_values_of_long_names_are_candidates(spark):
+    name = "token_of_" + "a_very_long_" * 20 + "setting"
+    docs = documents(spark, [(1, f"{name} = 'ab!c'", None), (2, f"my.{name}: \"x y\"", None), (3, "token" * 40_000, None)])
+    found = {(r["doc_id"], r["value"]) for r in secret_scan.candidates(docs).collect() if len(r["value"]) < 16}
+    assert found == {(1, "ab!c"), (2, "x y")}
+
+
 def test_forest_drops_false_findings(spark, odd, nothing):
     hexes = [f"{i * 2654435761 % 2 ** 32:08x}" * 5 for i in range(1, 301)]
     rows = [(i, f'token = "{x}"' if i % 2 else f"commit {x}", None) for i, x in enumerate(hexes)]

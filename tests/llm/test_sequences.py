@@ -1,10 +1,11 @@
 """Packing as an exact round trip, mixing against its targets, and the whole pipeline."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -37,6 +38,20 @@ def test_packed_pieces_hold_the_tokenizer_ids(spark, odd, task_rows):
     assert len(sequences) <= 1.05 * sum(r["length"] for r in rows) / size + 1
 
 
+def test_many_tasks_pack_as_tightly_as_one(spark):
+    pieces = spark.range(4000).select("id", (F.col("id") * 7919 % 600 + 1).alias("length")).repartition(8)
+    ideal = -(-sum(i * 7919 % 600 + 1 for i in range(4000)) // 1000)
+    for task_rows in (4000, 400):
+        rows = packing.pack(pieces, 1000, task_rows).collect()
+        sequences = defaultdict(list)
+        for row in rows:
+            sequences[row["sequence_id"]].append((row["offset"], row["length"]))
+        for places in sequences.values():
+            ends = np.cumsum([length for _, length in sorted(places)])
+            assert [at for at, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 1000
+        assert len(rows) == 4000 and len(sequences) <= 1.01 * ideal + 1
+
+
 def test_best_fit_takes_the_tightest_gap():
     bins, offsets = packing.best_fit(np.array([7, 6, 3, 4]), 10)
     assert bins.tolist() == [0, 1, 0, 1] and offsets.tolist() == [0, 0, 7, 6]
@@ -72,11 +87,22 @@ def test_mix_meets_its_targets_and_repeats(spark, odd, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_large_documents_are_drawn_if_that_comes_nearer_to_the_target(spark):
+    docs = documents(spark, [(i, "w " * 1000, source) for i, source in enumerate("abc")])
+    assert Counter(r["source"] for r in mixing.mix(docs).collect()) == {"a": 2, "b": 2, "c": 1}  # of 2, 1.67 and 0.83
+    docs = documents(spark, [(0, "w " * 1000, "a"), (1, "w " * 100, "b"), (2, "w " * 10_000, "c")])
+    sizes, taken = {"a": 1000, "b": 100, "c": 10_000}, Counter(r["source"] for r in mixing.mix(docs).collect())
+    for source, target in mixing.source_targets(sizes).items():
+        assert taken[source] == min(range(3), key=lambda n: abs(n * sizes[source] - target))
+
+
 def test_pipeline_runs_on_odd_and_empty_documents(spark, odd, nothing):
-    for docs in (odd, nothing):
+    text = " ".join(f"word{i}" for i in range(60))
+    unknown = documents(spark, [(None, text, "a"), (None, text.upper(), "a"), (None, text.replace("word", "ward"), "b")])
+    for docs, kept in ((odd.unionByName(unknown), {None}), (nothing, set())):
         for name, stage in corpus_pipeline.STAGES:
             result = stage(spark, docs, "")
             if name != "packing":
                 assert result.columns == docs.columns
             docs = result
-        assert docs.count() >= 0
+        assert {r["doc_id"] for r in docs.collect()} == kept
