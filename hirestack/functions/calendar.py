@@ -58,3 +58,8 @@ def utc_date(c: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
     c = F.col(c) if isinstance(c, str) else c
     return F.to_date(_as_utc_wall_clock(c))
+
+
+def utc_month(c: Column | str) -> Column:
+    """First day of an instant's calendar month in UTC."""
+    return F.trunc(utc_date(c), "month")

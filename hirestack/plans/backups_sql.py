@@ -82,3 +82,16 @@ WHERE s.taken_at IS NOT NULL
   AND (SELECT count(*) FROM restorable r
        WHERE r.table_name = s.table_name AND r.taken_at > s.taken_at) >= 3
 """
+
+RESTORE_SETS_SQL = f"""
+WITH {STATES_CTE},
+restorable AS (SELECT * FROM states WHERE registered AND taken_at IS NOT NULL AND files > 0 AND complete),
+wanted AS (
+  SELECT r.snapshot_id AS hires_snapshot_id, r.taken_at, t.table_name
+  FROM restorable r, table_schemas t
+  WHERE r.table_name = 'hired_employees' AND t.table_name <> 'hired_employees')
+SELECT w.hires_snapshot_id, w.table_name, max(r.snapshot_id) AS snapshot_id,
+       CAST(epoch(w.taken_at) - epoch(max(r.taken_at)) AS BIGINT) AS age_seconds
+FROM wanted w LEFT JOIN restorable r ON r.table_name = w.table_name AND r.taken_at <= w.taken_at
+GROUP BY w.hires_snapshot_id, w.table_name, w.taken_at
+"""

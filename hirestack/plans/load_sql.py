@@ -99,3 +99,27 @@ SELECT table_name, count(*) AS read,
 FROM judged WHERE table_name IN ('departments', 'jobs', 'hired_employees')
 GROUP BY table_name
 """
+
+MIGRATION_AUDIT_SQL = f"""
+WITH {FIELDS_CTE}, {TYPED_HIRES_CTE},
+named AS (
+  SELECT table_name, file, line_no, {INT_FIELD.format(i=1)} AS id, f[2] AS name
+  FROM fields WHERE table_name IN ('departments', 'jobs')),
+unmatched AS (
+  SELECT 'hired_employees' AS table_name, file, line_no, id FROM typed t
+  WHERE id IS NOT NULL AND name IS NOT NULL AND datetime IS NOT NULL
+    AND department_id IS NOT NULL AND job_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM hired_employees h
+                    WHERE h.id = t.id AND h.name = t.name AND h.datetime = t.datetime
+                      AND h.department_id = t.department_id AND h.job_id = t.job_id)
+  UNION ALL
+  SELECT table_name, file, line_no, id FROM named n
+  WHERE id IS NOT NULL AND name IS NOT NULL
+    AND NOT (table_name = 'departments' AND EXISTS (SELECT 1 FROM departments d WHERE d.id = n.id AND d.department = n.name))
+    AND NOT (table_name = 'jobs' AND EXISTS (SELECT 1 FROM jobs j WHERE j.id = n.id AND j.job = n.name))),
+held AS (
+  SELECT DISTINCT 'hired_employees' AS table_name, id FROM hired_employees
+  UNION SELECT 'departments', id FROM departments UNION SELECT 'jobs', id FROM jobs)
+SELECT u.table_name, u.file, u.line_no, u.id, CASE WHEN h.id IS NULL THEN 'missing' ELSE 'changed' END AS state
+FROM unmatched u LEFT JOIN held h ON h.table_name = u.table_name AND h.id = u.id
+"""

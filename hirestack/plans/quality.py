@@ -7,10 +7,11 @@ ids (the quarterly report merges them), and per-column null counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirestack.functions.calendar import utc_date
 from hirestack.operators.aggregates import null_counts, union_all
 from hirestack.plans.reports import star_tables
 
@@ -53,6 +54,25 @@ def duplicate_hire_ids(hires: DataFrame) -> DataFrame:
         F.col("id").cast(T.LongType()).alias("id"), "rows", "distinct_rows")
 
 
+def compared_name(name: Column | str) -> Column:
+    """A person's name in the form that tells whether two are the same however they are written.
+
+    "Last, First" becomes "first last"; blanks around names and capitals don't count.
+    """
+    name = F.col(name) if isinstance(name, str) else name
+    last, first = F.trim(F.substring_index(name, ",", 1)), F.trim(F.substring_index(name, ",", -1))
+    turned = F.when(F.regexp_count(name, F.lit(",")) == 1, F.concat(first, F.lit(" "), last)).otherwise(name)
+    return F.lower(F.trim(turned))
+
+
+def double_entries(hires: DataFrame) -> DataFrame:
+    """Names that several ids share on one UTC day, with those ids: people entered twice, perhaps."""
+    named = hires.select("id", compared_name("name").alias("name"), utc_date("datetime").alias("day"))
+    shared = named.where("id is not null and name <> '' and day is not null").groupBy("name", "day").agg(
+        F.array_sort(F.collect_set("id")).alias("ids"))
+    return shared.where(F.size("ids") > 1)
+
+
 def _dimension_rows(departments: DataFrame, jobs: DataFrame) -> DataFrame:
     return union_all([
         departments.select(F.lit("departments").alias("table_name"), "id",
@@ -161,3 +181,8 @@ def run_table_scan(spark: SparkSession, tables_dir: str):
     """The whole stored hires table, read in parallel file splits, every row once."""
     hires, _, _ = star_tables(spark, tables_dir)
     return hires
+
+
+def run_double_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People who may have been entered twice on one day."""
+    return double_entries(star_tables(spark, tables_dir)[0])

@@ -65,6 +65,59 @@ def merge_extracts(lines: DataFrame, schema: T.StructType, table: str, store: Ta
     store.replace(latest, table)
 
 
+def lasting_ids(dimension: DataFrame, key: str = "id") -> DataFrame:
+    """(old_id, new_id): for every id, the lowest one it shares a name with, directly or by others.
+
+    Names compare by exact text; null, empty and blank ones link nothing. In every round each id
+    takes the lowest id known under its names, and then the one that id has taken, so chains
+    shorten by more than half.
+    """
+    spark, (name,) = dimension.sparkSession, [c for c in dimension.columns if c != key]
+    links = dimension.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("old_id"), F.when(F.trim(name) != "", F.col(name)).alias("name")).distinct()
+
+    def stored(df: DataFrame) -> DataFrame:
+        path = new_work_path(spark, "lasting-ids")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    links, changed = stored(links), True
+    ids = stored(links.select("old_id", F.col("old_id").alias("new_id")).distinct())
+    while changed:
+        known = links.join(ids, "old_id")
+        lowest = known.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("new_id").alias("lowest"))
+        linked = known.join(lowest, "name", "left").groupBy("old_id").agg(
+            F.min(F.least("new_id", "lowest")).alias("next_id"))
+        taken = ids.select(F.col("old_id").alias("next_id"), F.col("new_id").alias("beyond"))
+        after = stored(linked.join(taken, "next_id").join(ids, "old_id").select(
+            "old_id", F.least("next_id", "beyond").alias("new_id"), F.col("new_id").alias("before")))
+        changed = not after.where(F.col("new_id") != F.col("before")).isEmpty()
+        ids = after.drop("before")
+    return ids
+
+
+def merge_dimensions(store: TableStore, facts: str, dimensions: dict[str, str], key: str = "id") -> None:
+    """Keep one row per entry in each dimension and point every fact to the id that stays.
+
+    ``dimensions`` maps a column of ``facts`` to the dimension it refers to. Ids that share a name
+    are one entry; its lowest id stays, with a name of that id if it has one. Rows without an id, and
+    facts that refer to no dimension row, stay as they are. All tables change in one commit, and a
+    second run changes nothing.
+    """
+    rows, replaced = store.read(facts), {}
+    for column, table in dimensions.items():
+        dimension = store.read(table)
+        ids = lasting_ids(dimension, key)
+        (name,) = [c for c in dimension.columns if c != key]
+        rank = F.struct(F.coalesce(F.trim(name) == "", F.lit(True)), F.col(key), F.col(name))
+        kept = dimension.join(ids, F.col(key) == F.col("old_id")).groupBy("new_id").agg(
+            F.min_by(F.struct(name), rank)[name].alias(name)).withColumnRenamed("new_id", key)
+        replaced[table] = kept.unionByName(dimension.where(F.col(key).isNull()))
+        rows = rows.join(ids, F.col(column) == F.col("old_id"), "left").withColumn(
+            column, F.coalesce("new_id", column)).drop("old_id", "new_id")
+    store.commit(replace={facts: rows, **replaced})
+
+
 def batches_since(batches: DataFrame, snapshot_id: str) -> DataFrame:
     """The batches that arrived after a snapshot was taken.
 

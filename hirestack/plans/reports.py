@@ -17,11 +17,11 @@ broadcast, and skewed departments cost one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirestack.functions.calendar import in_year, utc_quarter, utc_year
+from hirestack.functions.calendar import in_year, utc_month, utc_quarter, utc_year
 from hirestack.operators.aggregates import above_mean, count_by
 from hirestack.operators.joins import join_dimension, key_multiplicity
 from hirestack.operators.windows import dense_grid, share_of_total, stack_offsets
@@ -309,6 +309,30 @@ def report_reconciliation(hires: DataFrame, departments: DataFrame, jobs: DataFr
     )
 
 
+def hiring_trend(hires: DataFrame, departments: DataFrame) -> DataFrame:
+    """Each department's hires month by month, and those of twelve months against the twelve before.
+
+    One row per department id and name with hires and month, from the first to the last month in
+    which any department hired. ``change_pct`` is NULL if there were no hires in the twelve months
+    before. Facts are counted per id and month first; all later steps see those counts only.
+    """
+    keyed = (hires.where(F.col("datetime").isNotNull())
+             .groupBy("department_id", utc_month("datetime").alias("month")).agg(F.count(F.lit(1)).alias("count")))
+    counts = with_dimension_names(keyed, departments, None).select(
+        F.col("department_id").alias("id"), "department", "month", "count")
+    months = counts.agg(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))).scalar()
+    # A month without hires counts 0, so every month enters once more with nothing.
+    dense = counts.unionByName(counts.select("id", "department").distinct().select(
+        "id", "department", F.explode(months).alias("month"), F.lit(0).cast("long").alias("count")))
+    monthly = dense.groupBy("id", "department", "month").agg(F.sum("count").alias("hires"))
+    in_order = Window.partitionBy("id", "department").orderBy("month")
+    trend = monthly.select(
+        "month", "id", "department", "hires", F.sum("hires").over(in_order.rowsBetween(-11, 0)).alias("last_12"),
+        F.coalesce(F.sum("hires").over(in_order.rowsBetween(-23, -12)), F.lit(0)).alias("previous_12"))
+    change = F.lit(100.0) * (F.col("last_12") - F.col("previous_12")) / F.col("previous_12")
+    return trend.withColumn("change_pct", F.when(F.col("previous_12") > 0, change))
+
+
 # ---------------------------------------------------------------------------------------------
 # Entry points over a folder of tables
 
@@ -451,3 +475,8 @@ def run_report_reconciliation(spark: SparkSession, tables_dir: str):
     """
     return report_reconciliation(*star_tables(spark, tables_dir))
 
+
+def run_hiring_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every department's hiring month by month, compared over twelve months."""
+    hires, departments, _ = star_tables(spark, tables_dir)
+    return hiring_trend(hires, departments)

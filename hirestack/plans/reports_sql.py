@@ -256,3 +256,31 @@ WHERE len(issues) > 0
 def for_year(sql: str, year: int) -> str:
     """Fill the year placeholders of a statement."""
     return sql.replace("{year}", str(year)).replace("{next_year}", str(year + 1))
+
+HIRING_TREND_SQL = """
+WITH joined AS (
+  SELECT d.id, d.department, CAST(date_trunc('month', h.datetime) AS DATE) AS month
+  FROM hired_employees h JOIN departments d ON h.department_id = d.id WHERE h.datetime IS NOT NULL),
+months AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM joined),
+monthly AS (
+  SELECT m.month, g.id, g.department, count(j.id) AS hires
+  FROM months m CROSS JOIN (SELECT DISTINCT id, department FROM joined) g
+  LEFT JOIN joined j ON j.month = m.month AND j.id = g.id AND j.department IS NOT DISTINCT FROM g.department
+  GROUP BY ALL),
+trend AS (
+  SELECT *, CAST(sum(hires) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT) AS last_12,
+         CAST(coalesce(sum(hires) OVER (w ROWS BETWEEN 23 PRECEDING AND 12 PRECEDING), 0) AS BIGINT) AS previous_12
+  FROM monthly WINDOW w AS (PARTITION BY id, department ORDER BY month))
+SELECT *, CASE WHEN previous_12 > 0 THEN 100.0 * (last_12 - previous_12) / previous_12 END AS change_pct FROM trend
+"""
+
+HIRE_DOUBLE_ENTRIES_SQL = """
+WITH spelled AS (
+  SELECT id, CAST(datetime AS DATE) AS day, lower(trim(
+    CASE WHEN length(name) - length(replace(name, ',', '')) = 1
+         THEN trim(split_part(name, ',', 2), ' ') || ' ' || trim(split_part(name, ',', 1), ' ') ELSE name END, ' ')) AS name
+  FROM hired_employees WHERE id IS NOT NULL AND name IS NOT NULL AND datetime IS NOT NULL)
+SELECT name, day, list_sort(list(DISTINCT id)) AS ids
+FROM spelled WHERE name <> '' GROUP BY name, day HAVING count(DISTINCT id) > 1
+"""
