@@ -104,3 +104,23 @@ def test_expired_snapshots(spark):
         [("jobs", "20200101T000000Z", 2, 20), ("jobs", "20200102T000000Z", 0, 0)])
     assert backups.expired_snapshots(listing, ["jobs"], keep=5).isEmpty()
     assert backups.expired_snapshots(listing, []).isEmpty()
+
+
+def test_dimensions_are_merged_along_chains_of_names(spark, store):
+    departments = [(9, "a"), (8, "a"), (8, "b"), (7, "b"), (7, "c"), (3, "c"), (5, "d"), (5, "D"), (4, " "), (6, " "), (2, None), (1, None),
+                   (None, "a"), (None, "a")]
+    store.copy_from(spark.createDataFrame(departments, "id int, department string"), "departments")
+    store.copy_from(spark.createDataFrame([(1, "j"), (2, "j")], "id int, job string"), "jobs")
+    hires = [(i, d, j) for i, (d, j) in enumerate([(9, 2), (8, 1), (3, None), (5, 7), (6, 1), (None, 2), (77, 2), (9, 2)])]
+    store.copy_from(spark.createDataFrame(hires, "id int, department_id int, job_id int"), "hires")
+    for _ in range(2):
+        repair.merge_dimensions(store, "hires", {"department_id": "departments", "job_id": "jobs"})
+        assert multiset(store.read("hires").collect()) == multiset(
+            enumerate_rows([(3, 1), (3, 1), (3, None), (5, 7), (6, 1), (None, 1), (77, 1), (3, 1)]))
+        assert multiset(store.read("departments").collect()) == multiset(
+            [(3, "c"), (5, "D"), (4, " "), (6, " "), (2, None), (1, None), (None, "a"), (None, "a")])
+        assert multiset(store.read("jobs").collect()) == multiset([(1, "j")])
+
+
+def enumerate_rows(rows):
+    return [(i, *row) for i, row in enumerate(rows)]

@@ -201,3 +201,19 @@ def test_snapshots_without_a_record_can_be_restored(spark, stores):
     assert snaps.check().isEmpty() and SnapshotStore(spark, f"{snaps.base}/nothing").check().isEmpty()
     backups.restore(snaps, store, "hired_employees", taken["snapshot_id"])
     assert store.read("hired_employees").count() == 4
+
+
+def test_restore_sets_take_the_latest_snapshot_up_to_the_same_time(spark):
+    def snapshot(table, day, *files):
+        path = f"backups/{table}/202101{day:02d}T000000Z"
+        return [(path, True, 0)] + [(f"{path}/{f}", False, 1) for f in files or ("part-0.avro", "_SUCCESS")]
+
+    listing = spark.createDataFrame(
+        snapshot("hires", 2) + snapshot("hires", 5) + snapshot("hires", 6, "part-0.avro") + snapshot("jobs", 3)
+        + snapshot("jobs", 4, "_SUCCESS") + snapshot("jobs", 6) + snapshot("departments", 2) + snapshot("old", 1),
+        "path string, is_dir boolean, length bigint")
+    found = backups.restore_sets(listing, ["jobs", "hires", "departments"], "hires").collect()
+    assert multiset(found) == multiset([
+        ("20210102T000000Z", "jobs", None, None), ("20210105T000000Z", "jobs", "20210103T000000Z", 2 * 86400),
+        ("20210102T000000Z", "departments", "20210102T000000Z", 0),
+        ("20210105T000000Z", "departments", "20210102T000000Z", 3 * 86400)])
