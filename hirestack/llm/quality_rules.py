@@ -31,8 +31,8 @@ POLICIES = {
 }
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
             "n_upper", "n_unspaced")
-# Letters of scripts that put no blanks between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no blanks between words.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
 
 
 def mask(rules: tuple[str, ...]) -> int:
