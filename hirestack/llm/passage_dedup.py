@@ -1,4 +1,4 @@
-"""Removing passages that an earlier document has, with a family of suffix arrays.
+"""Removing passages that an earlier document has, with a family of sorted window arrays.
 
 A passage is any string of ``WINDOW`` bytes. Texts are cut into runs of neighbouring windows that
 share an anchor: of the ``ANCHOR`` byte strings in a window, the one with the smallest hash.
@@ -8,6 +8,7 @@ runs of one bucket need to be compared.
 In a bucket the runs arrive in batches. The windows of each batch are sorted, and the sorted
 arrays form levels: whenever two levels are about equal in size they are merged. Merging scans
 them side by side, and a window found in several documents stays only with the smallest id.
+Windows are compared by a 64-bit hash.
 """
 
 from __future__ import annotations
