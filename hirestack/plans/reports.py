@@ -318,13 +318,14 @@ def hiring_trend(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """
     keyed = (hires.where(F.col("datetime").isNotNull())
              .groupBy("department_id", utc_month("datetime").alias("month")).agg(F.count(F.lit(1)).alias("count")))
-    counts = with_dimension_names(keyed, departments, None).select(
-        F.col("department_id").alias("id"), "department", "month", "count")
-    months = counts.agg(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))).scalar()
-    # A month without hires counts 0, so every month enters once more with nothing.
-    dense = counts.unionByName(counts.select("id", "department").distinct().select(
-        "id", "department", F.explode(months).alias("month"), F.lit(0).cast("long").alias("count")))
-    monthly = dense.groupBy("id", "department", "month").agg(F.sum("count").alias("hires"))
+    counts = sum_counts(with_dimension_names(keyed, departments, None).withColumnRenamed("department_id", "id"),
+                        ["id", "department", "month"])
+    everywhere = Window.partitionBy()  # over counts, so that the facts are read only once
+    months = F.sequence(F.min("month").over(everywhere), F.max("month").over(everywhere), F.expr("interval 1 month"))
+    groups = counts.withColumn("months", months).groupBy("id", "department").agg(
+        F.first("months").alias("months"), F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("hired"))
+    monthly = groups.select("id", "department", "hired", F.explode("months").alias("month")).select(
+        "id", "department", "month", F.coalesce(F.try_element_at("hired", "month"), F.lit(0)).alias("hires"))
     in_order = Window.partitionBy("id", "department").orderBy("month")
     trend = monthly.select(
         "month", "id", "department", "hires", F.sum("hires").over(in_order.rowsBetween(-11, 0)).alias("last_12"),
