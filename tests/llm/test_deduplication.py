@@ -122,6 +122,44 @@ def test_passages_match_a_search_of_all_windows(spark, monkeypatch):
     assert found == passages_by_hand(rows)
 
 
+def test_passages_of_rows_with_missing_repeated_and_text_ids(spark):
+    shared, other = "a passage that several of the texts have in common, word by word. ", "x" + "0123456789" * 9
+    unique = "".join(chr(97 + i * i % 25) for i in range(300))
+    rows = [("b", unique[:100] + shared), ("a", shared), (None, other + "1"), (None, "2" + other), (None, unique),
+            ("c", unique[150:]), ("c", unique[200:] + other), ("10", unique[150:200])]
+    df = spark.createDataFrame(rows, "doc_id string, text string")
+    found = sorted((str(r[0]), r["n_bytes"], bytes(r["kept"]).decode()) for r in passage_dedup.without_passages(df).collect())
+    number = {"10": 0, "a": 1, "b": 2, "c": 3, None: 4}  # in the order of the ids
+    seen = lambda i: {t[at:at + 50] for j, t in rows if number[j] < number[i] for at in range(len(t) - 49)}
+    left = lambda i, t: "".join(c for at, c in enumerate(t) if not any(
+        t[k:k + 50] in seen(i) for k in range(max(0, at - 49), min(at, len(t) - 50) + 1)))
+    assert found == sorted((str(i), len(t), left(i, t)) for i, t in rows)
+    large = spark.createDataFrame([(2 ** 63 - 1, shared), (2 ** 63 - 2, shared)], "doc_id long, text string")
+    assert {r[0]: r["n_removed"] for r in passage_dedup.without_passages(large).collect()} == {
+        2 ** 63 - 1: len(shared), 2 ** 63 - 2: 0}
+
+
+@pytest.mark.parametrize("slice_size", [3, 1 << 18])
+def test_suffix_arrays_agree_however_they_are_merged(monkeypatch, slice_size):
+    monkeypatch.setattr(passage_dedup, "SLICE", slice_size)
+    rng = random.Random(slice_size)
+    parts = ["".join(rng.choice("ab\xe9\0") for _ in range(60)).encode() for _ in range(12)]
+    data = b"".join(rng.choice(parts) for _ in range(90))
+    text, places = np.frombuffer(data, np.uint8), np.arange(len(data) - 49)
+    docs = places // 400 * 7 % 11
+    docs[docs == 10] += passage_dedup.NO_ID + places[docs == 10]
+    family = passage_dedup.LevelFamily(text)
+    for at in range(0, len(places), 500):
+        family.add(places[at:at + 500], docs[at:at + 500])
+    least = {}
+    for place, doc in zip(places.tolist(), docs.tolist()):
+        least[data[place:place + 50]] = min(doc, passage_dedup.NO_ID, least.get(data[place:place + 50], doc))
+    assert family.finish().tolist() == [p for p, d in zip(places.tolist(), docs.tolist())
+                                        if min(d, passage_dedup.NO_ID) > least[data[p:p + 50]]]
+    in_order = [data[p:p + 50] for p in family.levels[0][0].tolist()]
+    assert in_order == sorted(in_order)
+
+
 def test_long_texts_are_cut_without_losing_windows(monkeypatch):
     import pyarrow as pa
     monkeypatch.setattr(passage_dedup, "CHUNK_BYTES", 100)
