@@ -63,17 +63,36 @@ def _record(date: str) -> Column:
         _header("Content-Length", F.octet_length(block).cast("string")), F.lit(END), block)
 
 
+def _stream(record: bytes) -> bytes:
+    """``record`` as a gzip stream without the zero at its end, which the file's writer puts back.
+
+    A stream ends in the top byte of the record's size. Where that is not zero, for records of
+    16 MB and more, an empty stream follows, which does end in zero.
+    """
+    stream = gzip.compress(record, 6, mtime=0)
+    return (stream + gzip.compress(b"", mtime=0) if stream[-1] else stream)[:-1]
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for record in batch["record"]:
+            stream = _stream(record.as_buffer().to_pybytes() + 2 * END.encode())
+            yield pa.RecordBatch.from_arrays([pa.array([stream], pa.binary())], ["stream"])
+
+
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write ``pages`` (page_id, url, html) as gzipped WARC files into the new folder ``path``.
+    """Write ``pages`` (page_id, url, html) as WARC files into the new folder ``path``.
 
+    Each record is a gzip stream of its own, so that readers can start at any of them.
     A null page text is an empty payload, a null address becomes about:blank. A null id is kept
     as an empty one and its page is always a response. Of rows that repeat the smallest id of a
     payload each is a response. Further columns are ignored; no pages make no records.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     resolved = pages.join(resolve_revisits(pages).dropDuplicates(["page_id"]), "page_id", "left")
-    (resolved.select(_record(date).alias("value")).write.option("lineSep", 2 * END)
-     .option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path))
+    streams = resolved.select(_record(date).alias("record")).mapInArrow(_compressed, "stream binary")
+    (streams.select(F.col("stream").cast("string").alias("value")).write.option("lineSep", "\0")
+     .option("compression", "none").option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
 
 def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -116,7 +135,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 columns = list(zip(*rows)) or [()] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("content").mapInArrow(describe, schema)
 
 

@@ -1,6 +1,9 @@
 """Personal data, secrets and web archives. All of the data found here is made up."""
 
+import glob
+import gzip
 import re
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -88,5 +91,20 @@ def test_archives_give_back_what_was_written(spark, scratch):
         2: ("response", None), 3: ("revisit", 2), 7: ("response", None), 8: ("revisit", 7), 5: ("response", None),
         6: ("response", None), 9: ("response", None), None: ("response", None)}
     assert all(found[i]["payload_bytes"] == len((html or "").encode()) for i, _, html in rows)
+    starts = []
+    for file in glob.glob(f"{scratch}/warc/part-*"):
+        with open(file, "rb") as archive:
+            rest = archive.read()
+        while rest:
+            stream = zlib.decompressobj(wbits=31)
+            starts.append(stream.decompress(rest)[:8])
+            rest = stream.unused_data
+    assert starts == [b"WARC/1.1"] * len(rows)
     warc.write_archives(pages.limit(0), f"{scratch}/empty")
     assert warc.read_archives(spark, f"{scratch}/empty").count() == 0
+
+
+def test_very_large_records_end_in_the_separator():
+    for size in (0, 10, (1 << 24) - 1, 1 << 24):
+        record = bytes(size)
+        assert gzip.decompress(warc._stream(record) + b"\0") == record
