@@ -189,8 +189,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = F.array(*map(F.lit, KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("strict", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-              for kind, name in enumerate(KINDS[:4])]
+    count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS[:4])]
     return find_personal_data(read_table(spark, tables_dir, "documents")).select(
         "doc_id", *counts, F.sha2(listed("strict").cast("binary"), 256).alias("base_sha256"),
         listed("spans").alias("spans"))

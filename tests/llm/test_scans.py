@@ -48,6 +48,15 @@ def test_trees_add_personal_data_outside_the_strict_patterns(spark):
     assert not any(r["strict"] for r in found)
 
 
+def test_counts_tell_the_kinds_apart(spark, scratch):
+    rows = [(1, "a@b.co, c@d.ef and g@h.ij, 10.0.0.1 or 10.0.0.2, +1 555 010 9999", None), (2, "4111 1111 1111 1111", None),
+            (3, None, None)]  # made up for the test
+    documents(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    found = personal_data.document_personal_data(spark, scratch)
+    assert {r["doc_id"]: (r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in found.collect()} == {
+        1: (3, 2, 0, 1), 2: (0, 0, 1, 0), 3: (0, 0, 0, 0)}
+
+
 def test_redaction():
     assert personal_data.redact("to a@b.co now", [(3, 0, 9)]) == "to [email] now"
 
