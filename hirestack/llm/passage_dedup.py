@@ -31,7 +31,7 @@ WINDOW = 50
 ANCHOR = 8
 CHUNK_BYTES = 1 << 21    # of text that is cut into runs at a time; under 2 ** 23
 BUCKET_BYTES = 1 << 21   # of text per bucket, about
-BATCH_WINDOWS = 1 << 19  # that make a level of their own
+BATCH_WINDOWS = 1 << 20  # that make a level of their own
 SLICE = 1 << 18          # passages of a level that are merged at a time
 LENGTHS = 1 << 23        # stretches are shorter than this many bytes
 NO_ID = 1 << 62          # rows without an id are numbered from here on
@@ -47,9 +47,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _eights(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place on as one number; ``data`` ends in seven spare bytes."""
-    return np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64).ravel()
+def _from_each_place(data: np.ndarray, kind: str) -> np.ndarray:
+    """``data`` read as a value of type ``kind`` from each place on. The values overlap, uncopied."""
+    return np.ndarray(max(0, len(data) - np.dtype(kind).itemsize + 1), kind, data, strides=1)
 
 
 def _window_hashes(eights: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -151,7 +151,7 @@ def _cut_runs(buckets: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(3)
         for data, starts, ends, ids, places in _chunks(batches):
-            eights = _eights(data)
+            eights = _from_each_place(data, "u8").copy()
             first, last, anchor = _runs(eights, starts, ends)
             text = np.searchsorted(ends, first, side="right")
             doc, at, length = ids[text], first - starts[text] + places[text], last - first + WINDOW
@@ -190,12 +190,33 @@ def _cut_runs(buckets: int):
     return cut
 
 
-def _merged_slice(text: np.ndarray, places: np.ndarray, docs: np.ndarray) -> tuple[Level, np.ndarray]:
-    """Passages in order, and the places of those that a smaller document has as well."""
-    passages = np.lib.stride_tricks.sliding_window_view(text, WINDOW)[places].view(f"S{WINDOW}").ravel()
-    order = np.argsort(passages, kind="stable")  # finds and merges the sorted stretches
-    passages, places, docs = passages[order], places[order], docs[order]
-    heads = np.flatnonzero(np.r_[True, passages[1:] != passages[:-1]])
+def _in_order(text: np.ndarray, places: np.ndarray, sort: str) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the passages at ``places`` by their bytes, and which differ from the one before.
+
+    Most are told apart by their first eight bytes, as one number. Only the others are spelled out.
+    """
+    begins = _from_each_place(text, ">u8")[places].astype(np.uint64)
+    order = np.argsort(begins, kind=sort)
+    begins = begins[order]
+    new = np.r_[True, begins[1:] != begins[:-1]]
+    alike = np.flatnonzero(~(new & np.r_[new[1:], True]))
+    own = order[alike]
+    passages = _from_each_place(text, f"S{WINDOW}")[places[own]]
+    finer = np.argsort(passages, kind="stable")  # quick, as they are nearly in order
+    order[alike], passages = own[finer], passages[finer]
+    new[alike[1:]] |= passages[1:] != passages[:-1]
+    return order, new
+
+
+def _merged_slice(text: np.ndarray, places: np.ndarray, docs: np.ndarray, sort: str = "stable"
+                  ) -> tuple[Level, np.ndarray]:
+    """Passages in order, and the places of those that a smaller document has as well.
+
+    A stable sort finds and merges stretches that are sorted already.
+    """
+    order, new = _in_order(text, places, sort)
+    places, docs = places[order], docs[order]
+    heads = np.flatnonzero(new)
     if len(heads) == len(places):
         return (places, docs), places[:0]
     known = np.minimum(docs, NO_ID)
@@ -227,7 +248,7 @@ class LevelFamily:
 
     def add(self, places: np.ndarray, docs: np.ndarray) -> None:
         """Index the passages at ``places``, which belong to ``docs``."""
-        level, lost = _merged_slice(self.text, places, docs)
+        level, lost = _merged_slice(self.text, places, docs, sort="quicksort")
         self.lost.append(lost)
         while self.levels and len(self.levels[-1][0]) < 2 * len(level[0]):
             self._merge(level)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -160,6 +161,28 @@ def test_suffix_arrays_agree_however_they_are_merged(monkeypatch, slice_size):
     assert in_order == sorted(in_order)
 
 
+def test_passages_are_put_in_order_faster_than_as_strings():
+    rng = np.random.default_rng(1)
+    text = rng.integers(0, 256, 200_000, np.uint8)
+    text[190_000:] = text[:10_000]
+    places = rng.permutation(len(text) - 49)
+    strings = np.lib.stride_tricks.sliding_window_view(text, 50)[places].view("S50").ravel()
+
+    def seconds(work):
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    (found, _), lost = passage_dedup._merged_slice(text, places, places // 190_000, "quicksort")
+    assert sorted(lost.tolist()) == list(range(190_000, len(text) - 49))
+    assert found.tolist() == [p for p in places[np.argsort(strings, kind="stable")].tolist() if p < 190_000]
+    assert seconds(lambda: passage_dedup._merged_slice(text, places, places, "quicksort")) < seconds(
+        lambda: np.argsort(strings, kind="stable"))
+
+
 def test_long_texts_are_cut_without_losing_windows(monkeypatch):
     import pyarrow as pa
     monkeypatch.setattr(passage_dedup, "CHUNK_BYTES", 100)
