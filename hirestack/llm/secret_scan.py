@@ -87,7 +87,7 @@ def train(findings: DataFrame, seed: int = 1) -> RandomForestClassificationModel
     """A forest from candidates with a column ``secret`` (0 or 1); both must occur."""
     rows = findings.select(_features().alias("features"), F.col("secret").cast("double").alias("secret"))
     return RandomForestClassifier(featuresCol="features", labelCol="secret", numTrees=TREES, maxDepth=DEPTH,
-                                  seed=seed).fit(rows.where("secret is not null"))
+                                  seed=seed).fit(rows.where("secret is not null")).copy()  # without the summary, which tasks can't always take
 
 
 def scan(docs: DataFrame, model: RandomForestClassificationModel, id_column: str = "doc_id",

@@ -5,6 +5,7 @@ import gzip
 import re
 import zlib
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hirestack.llm import personal_data, secret_scan, warc
@@ -78,6 +79,15 @@ def test_forest_drops_false_findings(spark, odd, nothing):
     assert secret_scan.scan(odd, model).count() == 0 and secret_scan.scan(nothing, model).count() == 0
 
 
+def test_forest_works_in_a_session_that_has_observed_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    rows = [(i, f"token = {'ab1!' * (1 + i % 2 * 9)}", None) for i in range(40)]  # made up for the test
+    findings = secret_scan.candidates(documents(spark, rows)).withColumn("secret", F.col("doc_id") % 2)
+    found = secret_scan.scan(documents(spark, rows), secret_scan.train(findings)).collect()
+    assert seen.get == {"n": 3} and len(found) == 40
+
+
 def test_given_values_are_proposed_whatever_their_length_and_characters(spark):
     texts = {"a password: hunter2, then": [(2, "hunter2")], "pwd=p!ss#w@rd&x&y": [(0, "p!ss#w@rd&x&y")],
              'token = "AbcDefGhiJklMnoPqrSt" b': [(2, "AbcDefGhiJklMnoPqrSt")], "AbcDefGhiJklMnoPqrSt": [(0, "AbcDefGhiJklMnoPqrSt")],
